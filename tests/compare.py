@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -33,6 +34,8 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
     return v
