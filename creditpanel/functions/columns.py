@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from creditpanel.schema import NEGATIVE_WEIGHT
 
-_NULL_DOUBLE = F.lit(None).cast("double")
 
 # Largest finite half-precision value is 65504; anything at or beyond the
 # rounding midpoint to the next (non-existent) step, 65520, overflows.
@@ -20,13 +19,17 @@ _HALF_MIN_EXPONENT = -14
 _HALF_MANTISSA_BITS = 10
 
 
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def nan_to_null(c) -> Column:
     """NaN becomes NULL; every other value, infinities included, is kept."""
-    return F.nanvl(_col(c).cast("double"), _NULL_DOUBLE)
+    return F.nanvl(_col(c).cast("double"), _null_double())
 
 
 def is_missing(c) -> Column:
@@ -51,7 +54,7 @@ def half_precision(c) -> Column:
     ulp = F.pow(F.lit(2.0), exponent - _HALF_MANTISSA_BITS)
     rounded = F.rint(x / ulp) * ulp
     return (
-        F.when(x.isNull(), _NULL_DOUBLE)
+        F.when(x.isNull(), _null_double())
         .when(x == 0.0, x)
         .when(ax >= HALF_OVERFLOW, F.signum(x) * F.lit(float("inf")))
         .otherwise(rounded)
