@@ -6,6 +6,8 @@ folder beside ``spark.checkpoint.dir``); a rerun overwrites a job's own output.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +41,19 @@ def label_landing(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(clean_path).select(KEY, F.col("target").cast("long"))
 
 
+def source_id(tables: str) -> str:
+    """A short stable name for an input folder, so tables kept across runs
+    (like the current-scores table) are never shared between sources."""
+    return hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def prediction_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the score rows into the current-scores table, later scores replacing earlier."""
-    table = f"{output_root(spark)}/prediction_upsert/current_scores"
+    """Merge the score rows into the current-scores table, later scores replacing earlier.
+
+    The table of a source persists across runs; merging the same rows again
+    leaves it unchanged.
+    """
+    table = f"{output_root(spark)}/prediction_upsert/{source_id(tables)}/current_scores"
     merge_scores(spark, read_table(spark, tables, "predictions"), table)
     return read_latest(spark, table).select("model_id", KEY, "prediction", "scored_at")
 
@@ -50,7 +62,7 @@ def typed_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Statements written as headed CSV (columns reversed) and read back typed by name."""
     st = read_table(spark, tables, "statements")
     path = f"{output_root(spark)}/typed_csv_roundtrip/statements_csv"
-    csv.write_csv(st, path, reverse=True)
+    csv.write_csv(st, path, reverse=True, short_inf=True)
     back = csv.read_csv_typed(spark, path, st.schema)
     return stack_measures(back, DOUBLE_MEASURES, [ROW_ID, KEY, "S_2", "D_63", "D_64", "B_31", "loaded_at"])
 

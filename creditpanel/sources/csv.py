@@ -31,12 +31,14 @@ def _number_text(c: str, dtype) -> F.Column:
     return col.cast("string")
 
 
-def write_csv(df: DataFrame, path: str, reverse: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, reverse: bool = False, short_inf: bool = False) -> None:
     """Write a headed CSV folder, overwriting what is there.
 
-    NULL becomes an empty field, NaN ``NaN`` and infinities ``inf``/``-inf``;
-    timestamps keep microseconds.  ``reverse`` writes the columns in reverse
-    order (readers must go by the header).
+    NULL becomes an empty field and NaN ``NaN``; infinities are ``Infinity``,
+    or ``inf``/``-inf`` with ``short_inf`` (one extra expression per number
+    column, so it is only used where that spelling is wanted).  Timestamps keep
+    microseconds.  ``reverse`` writes the columns in reverse order (readers
+    must go by the header).
     """
     fields = list(df.schema.fields)
     if reverse:
@@ -45,7 +47,7 @@ def write_csv(df: DataFrame, path: str, reverse: bool = False) -> None:
     for f in fields:
         if isinstance(f.dataType, T.TimestampType):
             cols.append(F.date_format(f.name, TIMESTAMP_FORMAT).alias(f.name))
-        elif isinstance(f.dataType, T.NumericType):
+        elif short_inf and isinstance(f.dataType, T.NumericType):
             cols.append(_number_text(f.name, f.dataType).alias(f.name))
         else:
             cols.append(F.col(f.name))
