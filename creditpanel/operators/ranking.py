@@ -61,6 +61,11 @@ def assign_buckets(df: DataFrame, range_key, tie_key=None, rows_per_bucket: int
     ``range_key`` must be a numeric column without NULL or NaN that never
     decreases along the order; ``tie_key`` orders rows that share a range key.
     """
+    return _assign(df, range_key, tie_key, rows_per_bucket, bucket_col)[0]
+
+
+def _assign(df: DataFrame, range_key, tie_key, rows_per_bucket: int, bucket_col: str = _BUCKET):
+    """``(bucketed, number of coarse buckets)``."""
     work = df.withColumn(_RANGE, _as_col(range_key).cast("double"))
     if tie_key is not None:
         work = work.withColumn(_TIE, _as_col(tie_key).cast("double"))
@@ -68,7 +73,7 @@ def assign_buckets(df: DataFrame, range_key, tie_key=None, rows_per_bucket: int
     buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets == 1:
         out = work.withColumn(bucket_col, F.lit(0).cast("long"))
-        return out.drop(_RANGE, _TIE) if tie_key is not None else out.drop(_RANGE)
+        return (out.drop(_RANGE, _TIE) if tie_key is not None else out.drop(_RANGE)), 1
 
     splits = [-math.inf] + _range_cuts(work, n, buckets) + [math.inf]
     coarse = Bucketizer(splits=splits, inputCol=_RANGE, outputCol=_COARSE).transform(work)
@@ -99,7 +104,7 @@ def assign_buckets(df: DataFrame, range_key, tie_key=None, rows_per_bucket: int
     else:
         bucket = F.col(_COARSE)
     out = coarse.withColumn(bucket_col, bucket.cast("long")).drop(_COARSE, _RANGE)
-    return out.drop(_TIE) if tie_key is not None else out
+    return (out.drop(_TIE) if tie_key is not None else out), buckets
 
 
 def ranked(df: DataFrame, order_by: Sequence, range_key, partition_by: Sequence[str] = (),
@@ -117,7 +122,9 @@ def ranked(df: DataFrame, order_by: Sequence, range_key, partition_by: Sequence[
     work = df
     for name, expr in sums.items():
         work = work.withColumn(f"_v_{name}", _as_col(expr))
-    bucketed = assign_buckets(work, range_key, tie_key, rows_per_bucket)
+    bucketed, buckets = _assign(work, range_key, tie_key, rows_per_bucket)
+    if buckets == 1:
+        return _ranked_in_one_bucket(bucketed, order_by, groups, sums, rank_col, totals)
     work = bucketed
 
     local = Window.partitionBy(_BUCKET, *groups).orderBy(*[_as_col(o) for o in order_by]) \
@@ -157,6 +164,22 @@ def ranked(df: DataFrame, order_by: Sequence, range_key, partition_by: Sequence[
     return out.drop(*drop)
 
 
+def _ranked_in_one_bucket(df: DataFrame, order_by, groups, sums, rank_col, totals) -> DataFrame:
+    """Small inputs: one window per group gives ranks, running sums and totals
+    without an offsets table."""
+    by_group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
+    local = by_group.orderBy(*[_as_col(o) for o in order_by]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = df.withColumn(rank_col, F.row_number().over(local).cast("long"))
+    for name in sums:
+        out = out.withColumn(name, F.sum(f"_v_{name}").over(local))
+    if totals:
+        out = out.withColumn("group_rows", F.count(F.lit(1)).over(by_group))
+        for name in sums:
+            out = out.withColumn(f"total_{name}", F.sum(f"_v_{name}").over(by_group))
+    return out.drop(_BUCKET, *[f"_v_{name}" for name in sums])
+
+
 def with_position(df: DataFrame, order_col: str = "row_id", out: str = "position",
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """0-based position of every row in the whole table ordered by ``order_col``.
