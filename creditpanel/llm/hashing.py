@@ -55,15 +55,20 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         row += len(chunk)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of every word, and for each text the range of its words."""
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of every word, and for each text the range of its words."""
     word = ~_SPACE[data]
     first = word.copy()
     first[1:] &= ~word[:-1]
     inner = offsets[:-1][offsets[:-1] < len(data)]
     first[inner] = word[inner]
     starts = np.flatnonzero(first)
-    bounds = np.searchsorted(starts, offsets)
+    return starts, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash of every word, and for each text the range of its words."""
+    starts, bounds = word_starts(data, offsets)
     if not len(starts):
         return np.empty(0, np.uint64), bounds
     lengths = np.diff(np.append(starts, len(data)))
