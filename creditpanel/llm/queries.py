@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditpanel.llm import ngram_join, packing, personal_data, quality_rules, vector_search
+from creditpanel.llm import ngram_join, packing, page_text, personal_data, quality_rules, vector_search, web_archive
 from creditpanel.sources.tables import read_table
 
 
@@ -55,3 +55,14 @@ def nearest_vectors(spark: SparkSession, tables_folder: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding with all others."""
     vectors = read_table(spark, tables_folder, "embeddings")
     return vector_search.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def visible_page_texts(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """The visible text of every web page, laid out in lines."""
+    return page_text.page_texts(read_table(spark, tables_folder, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """Every page as its web archive holds it, read back through the capture index."""
+    captures = web_archive.archived_captures(read_table(spark, tables_folder, "pages"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "length")
