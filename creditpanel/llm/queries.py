@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditpanel.llm import ngram_join, packing, page_text, personal_data, quality_rules, vector_search, web_archive
+from creditpanel.llm import (
+    benchmark_leaks, line_templates, ngram_join, packing, page_text, personal_data, quality_rules, vector_search, web_archive)
 from creditpanel.sources.tables import read_table
 
 
@@ -23,13 +24,18 @@ def similar_documents(spark: SparkSession, tables_folder: str) -> DataFrame:
     return ngram_join.similar_text_components(read_table(spark, tables_folder, "documents"), words=3, percent=90)
 
 
-def packed_documents(spark: SparkSession, tables_folder: str) -> DataFrame:
-    """All documents packed into training sequences of 4096 tokens."""
-    pieces = packing.token_pieces(read_table(spark, tables_folder, "documents"), _tokenizer_file())
+def packed_texts(documents: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    pieces = packing.token_pieces(documents, _tokenizer_file())
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.packed_sequences(pieces)
 
 
+def packed_documents(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packed_texts(read_table(spark, tables_folder, "documents"))
+
+
 def personal_data_spans(spark: SparkSession, tables_folder: str) -> DataFrame:
     """Counts and places of the personal data and credentials in each document."""
     found = personal_data.personal_data(read_table(spark, tables_folder, "documents"))
@@ -66,3 +72,14 @@ def archived_pages(spark: SparkSession, tables_folder: str) -> DataFrame:
     """Every page as its web archive holds it, read back through the capture index."""
     captures = web_archive.archived_captures(read_table(spark, tables_folder, "pages"))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "length")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """Every benchmark item found inside a document."""
+    return benchmark_leaks.benchmark_leaks(read_table(spark, tables_folder, "documents"),
+                                           read_table(spark, tables_folder, "benchmark"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """All documents, with lines that recur across them kept once."""
+    return line_templates.without_recurring_lines(read_table(spark, tables_folder, "documents"))
