@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and current:
         # The context already has a folder (it adds its own uuid level below it).
         return os.path.dirname(current.rstrip("/"))
+    if not root and sc.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="run-")  # driver and executor are one process here
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: name a folder every executor can reach, "
