@@ -12,24 +12,26 @@ either text, its prefix, so only texts that meet on a prefix n-gram are compared
    id that has it; a pair that meets at several such places is compared only at
    the first.  A place with very many different texts is split into blocks, and
    pairs of blocks become separate groups.
-4. Length, positional and suffix filters discard pairs by their counts alone; the
-   others are compared exactly, except where the two are already connected.
+4. Length, positional and suffix filters discard pairs by their counts alone, before
+   any text is moved.  The others are compared exactly, except where the two are
+   already connected.
 5. Links are joined to components.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditpanel.llm.components import connected_components
 from creditpanel.llm.hashing import shingle_sets
-from creditpanel.llm.storage import stored
+from creditpanel.llm.storage import broadcast_if_small, stored
 
 #: Cells of the frequency table.  N-grams that share a cell share a count, which
 #: costs some pruning and never a link.
@@ -37,8 +39,9 @@ FREQUENCY_CELLS = 1 << 20
 #: A group of texts compared by one task holds about twice this many at most.
 BLOCK_TEXTS = 1500
 BLOCK_NGRAMS = 2_000_000
-#: Ranges of hash values whose counts bound the overlap of two sets.
-SUFFIX_RANGES = 32
+#: Ranges of hash values whose counts bound the overlap of two sets; a power of two.
+SUFFIX_RANGES = 128
+_RANGE_SHIFT = np.uint64(64 - SUFFIX_RANGES.bit_length() + 1)
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -70,11 +73,11 @@ def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _profiles(texts: DataFrame, words: int, percent: int, frequencies) -> DataFrame:
-    """Per text: size of its set, a digest of the set, and its prefix from rare to common."""
+    """Per text: size of its set, a digest of the set, its prefix from rare to common, and counts by range."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequencies.value
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, ranges = [], [], [], []
             for _, grams in shingle_sets(batch.column("text"), words):
                 n = len(grams)
                 keep = n - (percent * n + 99) // 100 + 1 if n else 0
@@ -82,14 +85,16 @@ def _profiles(texts: DataFrame, words: int, percent: int, frequencies) -> DataFr
                 sizes.append(n)
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
                 prefixes.append(grams[order].view(np.int64))
+                ranges.append(np.bincount((grams >> _RANGE_SHIFT).astype(np.int64), minlength=SUFFIX_RANGES)
+                              .astype(np.int32).tobytes())
             ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             flat = np.concatenate([np.empty(0, np.int64), *prefixes])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["id", "n", "digest", "prefix"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(ranges, pa.binary())],
+                names=["id", "n", "digest", "prefix", "ranges"])
 
-    return texts.mapInArrow(profile, "id long, n long, digest binary, prefix array<long>")
+    return texts.mapInArrow(profile, "id long, n long, digest binary, prefix array<long>, ranges binary")
 
 
 def _meetings(profiles: DataFrame) -> DataFrame:
@@ -107,46 +112,80 @@ def _meetings(profiles: DataFrame) -> DataFrame:
             .agg(F.first("n").alias("n"), F.min("position").alias("first"), F.collect_set("place").alias("places")))
 
 
-def _groups(meetings: DataFrame) -> DataFrame:
-    """``(id, first, place, left, right, side, earlier)``: a row for every group a text is compared in."""
-    at = (meetings.withColumn("place", F.explode("places"))
-          .withColumn("earlier", F.filter("places", lambda p: p < F.col("place"))))
-    blocks = (at.groupBy("place")
-              .agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS),
-                              F.ceil(F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
-              .where("blocks > 1"))
-    at = at.join(blocks, "place", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+def _groups(meetings: DataFrame, percent: int) -> DataFrame:
+    """A row for every group that a text may be compared in.
+
+    At a place, texts meet by size: a text joins the group of its own size level
+    and the next, so that two sizes within the threshold always share a group.
+    """
+    level = F.floor(F.log("n") / math.log(100 / (percent - 0.5)))
+    at = (meetings.select("id", "n", "first", level.alias("own_level"), F.explode("places").alias("place"))
+          .withColumn("level", F.explode(F.array("own_level", F.col("own_level") + 1))))
+    sizes = (at.groupBy("place", "level")
+             .agg(F.count(F.lit(1)).alias("_texts"), F.max("own_level").alias("_highest"), F.sum("n").alias("_ngrams"))
+             .where((F.col("_texts") > 1) & (F.col("_highest") == F.col("level")))
+             .select("place", "level", F.greatest(F.ceil(F.col("_texts") / BLOCK_TEXTS), F.ceil(
+                 F.col("_ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks")))
+    at = at.join(sizes, ["place", "level"])
+    at = at.withColumn("earlier", F.filter(F.collect_set("place").over(Window.partitionBy("id")), lambda p: p < F.col("place")))
     at = at.withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     return (at.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("id", "first", "place", F.least("side", "other").alias("left"),
+            .select("id", "n", "first", "place", "level", "own_level", F.least("side", "other").alias("left"),
                     F.greatest("side", "other").alias("right"), "side", "earlier"))
 
 
+class _Group:
+    """The texts of a group by size, and which pairs their counts allow to be similar."""
+
+    def __init__(self, rows: pa.Table, percent: int):
+        self.order = np.argsort(rows.column("n").to_numpy(), kind="stable")
+        self.size, self.first, self.side, self.own = (
+            rows.column(c).to_numpy()[self.order] for c in ("n", "first", "side", "own_level"))
+        self.reach, self.percent, self.level = self.size - self.first, percent, rows.column("level")[0].as_py()
+        self.across = rows.column("left")[0].as_py() != rows.column("right")[0].as_py()
+        taken = rows.take(pa.array(self.order))
+        self.earlier = [set(e) for e in taken.column("earlier").to_pylist()]
+        self.ranges = np.frombuffer(b"".join(taken.column("ranges").to_pylist()), np.int32).reshape(-1, SUFFIX_RANGES)
+
+    def partners(self, b: int, label: np.ndarray) -> np.ndarray:
+        """Texts no larger than ``b``, with another label, that pass the length, positional and suffix filters."""
+        a = np.arange(np.searchsorted(self.size, -(-self.percent * self.size[b] // 100)), b)
+        need = -(-self.percent * (self.size[a] + self.size[b]) // (100 + self.percent))
+        keep = ((label[a] != label[b]) & (np.minimum(self.reach[a], self.reach[b]) >= need)
+                & (np.maximum(self.own[a], self.own[b]) == self.level))
+        if self.across:
+            keep &= self.side[a] != self.side[b]
+        a, need = a[keep], need[keep]
+        a = a[np.minimum(self.ranges[a], self.ranges[b]).sum(axis=1) >= need]
+        return np.array([i for i in a if self.earlier[i].isdisjoint(self.earlier[b])], np.int64)
+
+
+def _with_partners(percent: int):
+    """Keep the rows of a group that some other row could be similar to."""
+    def select(rows: pa.Table) -> pa.Table:
+        group = _Group(rows, percent)
+        label, wanted = np.arange(len(rows)), np.zeros(len(rows), bool)
+        for b in range(1, len(rows)):
+            partners = group.partners(b, label)
+            wanted[partners] = True
+            wanted[b] |= len(partners) > 0
+        return rows.take(pa.array(group.order[wanted]))
+
+    return select
+
+
 def _links_of_group(words: int, percent: int):
-    def compare(group: pa.Table) -> pa.Table:
-        sets = [grams for _, grams in shingle_sets(group.column("text"), words)]
+    """Compare the texts of a group and return a link for each two parts found connected."""
+    def compare(rows: pa.Table) -> pa.Table:
+        group = _Group(rows, percent)
+        sets = [grams for _, grams in shingle_sets(rows.column("text"), words)]
+        sets, ids = [sets[i] for i in group.order], rows.column("id").to_numpy()[group.order]
         size = np.array([len(s) for s in sets])
-        order = np.argsort(size, kind="stable")
-        sets, size = [sets[i] for i in order], size[order]
-        ids, side, first = (group.column(c).to_numpy()[order] for c in ("id", "side", "first"))
-        earlier = [set(e) for e in group.column("earlier").take(pa.array(order)).to_pylist()]
-        across = group.column("left")[0].as_py() != group.column("right")[0].as_py()
         names, flat = np.unique(np.concatenate(sets), return_inverse=True)
         ends = np.append(0, np.cumsum(size))
-        owner = np.repeat(np.arange(len(sets)), size)
-        ranges = np.zeros((len(sets), SUFFIX_RANGES), np.int32)
-        np.add.at(ranges, (owner, (names[flat] >> np.uint64(59)).astype(np.int64)), 1)
-        reach, label, links = size - first, np.arange(len(sets)), []
-        has = np.zeros(len(names), bool)
+        label, links, has = np.arange(len(sets)), [], np.zeros(len(names), bool)
         for b in range(1, len(sets)):
-            a = np.arange(np.searchsorted(size, -(-percent * size[b] // 100)), b)
-            need = -(-percent * (size[a] + size[b]) // (100 + percent))
-            keep = (label[a] != label[b]) & (np.minimum(reach[a], reach[b]) >= need)
-            if across:
-                keep &= side[a] != side[b]
-            a, need = a[keep], need[keep]
-            a = a[np.minimum(ranges[a], ranges[b]).sum(axis=1) >= need]
-            a = np.array([i for i in a if earlier[i].isdisjoint(earlier[b])], np.int64)
+            a = group.partners(b, label)
             if not len(a):
                 continue
             has[flat[ends[b]:ends[b + 1]]] = True
@@ -179,7 +218,10 @@ def similar_text_components(documents: DataFrame, id_column: str = "doc_id", tex
     frequencies = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, words))
     profiles = stored(_profiles(texts, words, percent, frequencies), "ngram-profiles")
     meetings = stored(_meetings(profiles), "ngram-meetings")
-    links = (_groups(meetings).join(texts, "id").groupBy("place", "left", "right")
+    key = ["place", "level", "left", "right"]
+    counted = _groups(meetings, percent).join(profiles.select("id", "ranges"), "id")
+    groups = stored(counted.groupBy(*key).applyInArrow(_with_partners(percent), counted.schema), "ngram-groups")
+    links = (texts.join(broadcast_if_small(groups), "id").groupBy(*key)
              .applyInArrow(_links_of_group(words, percent), "a long, b long"))
     components = connected_components(links)
 
