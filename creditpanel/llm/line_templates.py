@@ -26,31 +26,31 @@ NEIGHBOUR_CHARACTERS = 24
 
 
 def _masked(line: Column) -> Column:
-    """The line with every word that holds a digit made variable."""
+    """The line with single spaces between words, and every word that holds a digit made variable."""
+    line = F.trim(F.when(line.rlike(r"\s\s|[\t\r\f]"), F.regexp_replace(line, r"\s+", " ")).otherwise(line))
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", VARIABLE)).otherwise(line)
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.trim(_masked(line)), r"\s+")
-
-
 def _line_table(texts: DataFrame) -> DataFrame:
     """``(id, text_key, line_no, leaf, shape, above, below)`` for every line that is not blank."""
     lines = F.split("text", "\n")
 
+    def start(line: Column) -> Column:
+        return F.substring(line, 1, NEIGHBOUR_CHARACTERS)
+
     placed = F.transform(lines, lambda line, i: F.struct(
-        line.alias("line"), F.when(i > 0, F.get(lines, i - 1)).alias("above"), F.get(lines, i + 1).alias("below")))
+        line.alias("line"), F.when(i > 0, start(F.get(lines, i - 1))).alias("above"), start(F.get(lines, i + 1)).alias("below")))
     rows = texts.select("id", F.xxhash64("text").alias("text_key"), F.posexplode(placed).alias("line_no", "_at"))
 
-    def seen(line: Column) -> Column:
-        start = F.xxhash64(F.substring(line, 1, NEIGHBOUR_CHARACTERS))
-        return F.when(line.isNull(), F.col("text_key")).otherwise(start)
+    def seen(neighbour: str) -> Column:
+        # At the edge of a text, the text itself is the surroundings.
+        return F.when(F.col(neighbour).isNull(), F.col("text_key")).otherwise(F.xxhash64(neighbour))
 
-    rows = rows.select("id", "text_key", "line_no", seen(F.col("_at.above")).alias("above"),
-                       seen(F.col("_at.below")).alias("below"), _tokens(F.col("_at.line")).alias("tokens"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_WORDS))
-    return rows.where(F.get("tokens", F.lit(0)) != "").select(
-        "id", "text_key", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape"), "above", "below")
+    line = _masked(F.col("_at.line"))
+    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    return rows.where(F.trim("_at.line") != "").select(
+        "id", "text_key", "line_no", F.xxhash64(words, F.substring_index(line, " ", LEADING_WORDS)).alias("leaf"),
+        F.xxhash64(line).alias("shape"), seen("_at.above").alias("above"), seen("_at.below").alias("below"))
 
 
 def _places() -> Column:
@@ -67,7 +67,7 @@ def _generalised(shapes: DataFrame, texts: DataFrame, agreement: float) -> DataF
     line = F.get(F.split("text", "\n"), F.col("line_no"))
     tokens = (texts.withColumn("text_key", F.xxhash64("text")).join(broadcast_if_small(examples), ["id", "text_key"])
               .dropDuplicates(["leaf", "shape"])
-              .select("leaf", "shape", "places", F.posexplode(_tokens(line)).alias("position", "token")))
+              .select("leaf", "shape", "places", F.posexplode(F.split(_masked(line), " ")).alias("position", "token")))
     tokens = stored(tokens, "template-tokens")
     at = ["leaf", "position"]
     counts = tokens.groupBy(*at, "token").agg(F.sum("places").alias("places"))
