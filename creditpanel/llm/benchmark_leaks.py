@@ -64,7 +64,8 @@ def _blocks(fingerprint: Column) -> list[Column]:
 def _items(benchmark: DataFrame, item_column: str, text_column: str) -> DataFrame:
     words = F.filter(_words(F.col(text_column)), lambda w: w != "")
     items = benchmark.select(F.col(item_column).alias("item"), words.alias("words")).where(F.size("words") >= SHINGLE_WORDS)
-    items = items.select("item", "words", F.size("words").alias("n_words"), _weighted(F.col("words")).alias("shingles"))
+    items = stored(items.select("item", "words", F.size("words").alias("n_words"),
+                                _weighted(F.col("words")).alias("shingles")), "benchmark-item-shingles")
     return items.withColumn("fingerprint", _fingerprint(F.col("shingles")))
 
 
@@ -104,8 +105,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
 
     begin = F.greatest("first_word", F.lit(0))
     window = F.slice(_words(F.col("text")), begin + 1, F.col("first_word") + F.col("n_words") - begin)
-    shingles = (texts.join(broadcast_if_small(windows), "text_key")
-                .select("id", "first_word", "n_words", _weighted(window).alias("found")))
+    # Shingles are stored before their 64 bits are counted, or each bit would cut the words again.
+    shingles = stored(texts.join(broadcast_if_small(windows), "text_key")
+                      .select("id", "first_word", "n_words", _weighted(window).alias("found")), "benchmark-shingles")
     found = stored(shingles.withColumn("print", _fingerprint(F.col("found"))), "benchmark-fingerprints")
 
     flips = [0, *(1 << b for b in range(_BLOCK_BITS))]
