@@ -105,9 +105,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
 
     begin = F.greatest("first_word", F.lit(0))
     window = F.slice(_words(F.col("text")), begin + 1, F.col("first_word") + F.col("n_words") - begin)
-    # Shingles are stored before their 64 bits are counted, or each bit would cut the words again.
-    shingles = stored(texts.join(broadcast_if_small(windows), "text_key")
-                      .select("id", "first_word", "n_words", _weighted(window).alias("found")), "benchmark-shingles")
+    # Each step is stored before a lambda reads it over and over, or every read would compute it again.
+    passages = stored(texts.join(broadcast_if_small(windows), "text_key")
+                      .select("id", "first_word", "n_words", window.alias("passage")), "benchmark-passages")
+    shingles = stored(passages.select("id", "first_word", "n_words", _weighted(F.col("passage")).alias("found")),
+                      "benchmark-shingles")
     found = stored(shingles.withColumn("print", _fingerprint(F.col("found"))), "benchmark-fingerprints")
 
     flips = [0, *(1 << b for b in range(_BLOCK_BITS))]

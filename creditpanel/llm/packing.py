@@ -69,7 +69,8 @@ def least_sequences(lengths: np.ndarray, capacity: int) -> int:
     number = np.append(0, np.cumsum(counts))
     cut = np.arange(capacity // 2 + 1)
     whole = (number[-1] - number[capacity - cut + 1]) * capacity
-    return int(-(-(whole + mass[capacity - cut + 1] - mass[cut]) // capacity).max())
+    filled = whole + mass[capacity - cut + 1] - mass[cut]
+    return -(-int(filled.max()) // capacity)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -43,8 +43,10 @@ def personal_data_spans(spark: SparkSession, tables_folder: str) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in personal_data.KINDS]
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in personal_data.KINDS]
     patterned = F.filter("spans", lambda s: s["kind"] != "secret")
     return found.select("doc_id", *counts, F.sha2(written(patterned), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
