@@ -43,8 +43,9 @@ def _line_table(texts: DataFrame) -> DataFrame:
     rows = texts.select("id", F.xxhash64("text").alias("text_key"), F.posexplode(placed).alias("line_no", "_at"))
 
     def seen(neighbour: str) -> Column:
-        # At the edge of a text, the text itself is the surroundings.
-        return F.when(F.col(neighbour).isNull(), F.col("text_key")).otherwise(F.xxhash64(neighbour))
+        # At the edge of a text and beside a blank line, the text itself is the surroundings.
+        blank = F.coalesce(F.trim(neighbour), F.lit("")) == ""
+        return F.when(blank, F.col("text_key")).otherwise(F.xxhash64(neighbour))
 
     line = _masked(F.col("_at.line"))
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
