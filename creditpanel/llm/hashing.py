@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes hashed at a time; bounds the memory of a task.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _RANDOM = np.random.default_rng(20240501)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)

@@ -15,7 +15,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words kept by a task; beyond that the cache starts anew.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 #: Characters that Python splits at but the tokenizers do not, or that fold to
 #: lower case by context; texts that hold one are encoded whole.
 _CONTEXTUAL = regex.compile("[\x1c-\x1fΣİ]")
