@@ -131,7 +131,7 @@ def binned_summary(population: DataFrame, score: str = "prediction", target: str
     e_wcw = F.col("cw0") * Wb + sq + (Wb * Wb - sq) / 2
     cutoff = F.floor(F.lit(share) * W)
     frac = F.least(F.greatest((cutoff - F.col("cw0")) / Wb, F.lit(0.0)), F.lit(1.0))
-    t = t.withColumn("_g", e_wcp / P - e_wcw / W).withColumn("_found", F.col("a") * frac)
+    t = t.withColumn("_g", F.try_divide(e_wcp, P) - F.try_divide(e_wcw, W)).withColumn("_found", F.col("a") * frac)
     agg = t.groupBy(group).agg(F.first("N").alias("customers"), F.first("P").alias("positives"),
                                F.first("W").alias("_W"), F.sum("_g").alias("_gini"),
                                F.sum("_found").alias("_found"), F.count(F.lit(1)).alias("bins"))

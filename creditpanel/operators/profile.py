@@ -71,8 +71,8 @@ def _algebraic(value: str, axis: str | None) -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("_rows"),
         F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.coalesce(F.sum(v), F.lit(0.0)).alias("sum"),
+        _not_nan(F.avg(v)).alias("mean"),
+        _not_nan(F.coalesce(F.sum(v), F.lit(0.0))).alias("sum"),
         _not_nan(F.max(v) - F.min(v)).alias("data_range"),
     ]
     if axis is not None:
@@ -86,7 +86,7 @@ def _algebraic(value: str, axis: str | None) -> list[Column]:
 
 def _from_quartiles(q25: Column, q50: Column, q75: Column) -> list[Column]:
     iqr = F.when(F.col("count") == F.col("_rows"), _not_nan(q75 - q25))
-    return [q50.alias("median"), iqr.alias("iqr")]
+    return [_not_nan(q50).alias("median"), iqr.alias("iqr")]
 
 
 def _heavy_quantiles(long_heavy: DataFrame, group: list[str], value: str, order_key: str,
@@ -252,9 +252,9 @@ def selected_features(statements: DataFrame, names: Sequence[str], axis: str = "
 def _wide_stat(c: str, stat: str, axis: str | None) -> Column:
     v = nan_to_null(c)
     if stat == "mean":
-        return F.avg(v)
+        return _not_nan(F.avg(v))
     if stat == "sum":
-        return F.coalesce(F.sum(v), F.lit(0.0))
+        return _not_nan(F.coalesce(F.sum(v), F.lit(0.0)))
     if stat == "data_range":
         return _not_nan(F.max(v) - F.min(v))
     if stat == "count":

@@ -22,6 +22,7 @@ window, whatever the partitioning of the input.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -35,6 +36,7 @@ _BUCKET = "_rank_bucket"
 _COARSE = "_rank_coarse"
 _RANGE = "_rank_range_key"
 _TIE = "_rank_tie_key"
+_FINITE = "_rank_finite_key"
 
 
 def _as_col(c) -> Column:
@@ -50,7 +52,9 @@ def _range_cuts(df: DataFrame, n: int, buckets: int) -> list[float]:
             continue
         splits.add(c)
         # Every cut value gets a bucket of its own: [c, next double after c).
-        splits.add(math.nextafter(c, math.inf))
+        after = math.nextafter(c, math.inf)
+        if after < math.inf:
+            splits.add(after)
     return sorted(splits)
 
 
@@ -76,8 +80,12 @@ def _assign(df: DataFrame, range_key, tie_key, rows_per_bucket: int, bucket_col:
         return (out.drop(_RANGE, _TIE) if tie_key is not None else out.drop(_RANGE)), 1
 
     splits = [-math.inf] + _range_cuts(work, n, buckets) + [math.inf]
-    coarse = Bucketizer(splits=splits, inputCol=_RANGE, outputCol=_COARSE).transform(work)
-    coarse = coarse.withColumn(_COARSE, F.col(_COARSE).cast("long"))
+    # Infinities get buckets of their own at both ends, so that a bucket which is
+    # still too large after the cuts can only hold one tied value.
+    finite = F.greatest(F.least(_RANGE, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+    coarse = Bucketizer(splits=splits, inputCol=_FINITE, outputCol=_COARSE).transform(work.withColumn(_FINITE, finite))
+    coarse = coarse.withColumn(_COARSE, F.when(F.col(_RANGE) == -math.inf, 0).when(F.col(_RANGE) == math.inf, len(splits))
+                               .otherwise(F.col(_COARSE).cast("long") + 1).cast("long")).drop(_FINITE)
 
     refined = {}
     if tie_key is not None:

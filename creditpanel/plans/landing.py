@@ -6,8 +6,6 @@ folder beside ``spark.checkpoint.dir``); a rerun overwrites a job's own output.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,31 +27,25 @@ def landed_long(clean: DataFrame) -> DataFrame:
 
 def statement_landing(spark: SparkSession, tables: str) -> DataFrame:
     """Validate, type and de-duplicate statements; quarantine unusable rows."""
-    out = f"{output_root(spark)}/statement_landing"
+    out = f"{output_root(spark, tables)}/statement_landing"
     clean_path, _ = land_statements(read_table(spark, tables, "statements"), raw_columns(spark, tables), out)
     return landed_long(spark.read.parquet(clean_path))
 
 
 def label_landing(spark: SparkSession, tables: str) -> DataFrame:
     """One label per customer; customers with both targets are quarantined."""
-    out = f"{output_root(spark)}/label_landing"
+    out = f"{output_root(spark, tables)}/label_landing"
     clean_path, _ = land_labels(read_table(spark, tables, "default_labels"), out)
     return spark.read.parquet(clean_path).select(KEY, F.col("target").cast("long"))
 
 
-def source_id(tables: str) -> str:
-    """A short stable name for an input folder, so tables kept across runs
-    (like the current-scores table) are never shared between sources."""
-    return hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:16]
-
-
 def prediction_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the score rows into the current-scores table, later scores replacing earlier.
 
     The table of a source persists across runs; merging the same rows again
     leaves it unchanged.
     """
-    table = f"{output_root(spark)}/prediction_upsert/{source_id(tables)}/current_scores"
+    table = f"{output_root(spark, tables)}/prediction_upsert/current_scores"
     merge_scores(spark, read_table(spark, tables, "predictions"), table)
     return read_latest(spark, table).select("model_id", KEY, "prediction", "scored_at")
 
@@ -61,7 +53,7 @@ def prediction_upsert(spark: SparkSession, tables: str) -> DataFrame:
 def typed_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Statements written as headed CSV (columns reversed) and read back typed by name."""
     st = read_table(spark, tables, "statements")
-    path = f"{output_root(spark)}/typed_csv_roundtrip/statements_csv"
+    path = f"{output_root(spark, tables)}/typed_csv_roundtrip/statements_csv"
     csv.write_csv(st, path, reverse=True, short_inf=True)
     back = csv.read_csv_typed(spark, path, st.schema)
     return stack_measures(back, DOUBLE_MEASURES, [ROW_ID, KEY, "S_2", "D_63", "D_64", "B_31", "loaded_at"])
@@ -69,7 +61,7 @@ def typed_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 
 def inferred_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """The label file written as headed CSV and read back with inferred types."""
-    path = f"{output_root(spark)}/inferred_csv_roundtrip/default_labels_csv"
+    path = f"{output_root(spark, tables)}/inferred_csv_roundtrip/default_labels_csv"
     csv.write_csv(read_table(spark, tables, "default_labels"), path)
     return csv.read_csv_inferred(spark, path).select(KEY, "target")
 

@@ -18,8 +18,8 @@ def _frequency(spark: SparkSession, tables: str) -> DataFrame:
 def selection_frequency(spark: SparkSession, tables: str) -> DataFrame:
     """Percent of each experiment's runs that kept each feature; the report is
     written as headed CSV sorted by Selected descending."""
-    report = _frequency(spark, tables).orderBy("experiment_id", F.desc("Selected"), "Variable")
-    path = f"{output_root(spark)}/selection_frequency/report_csv"
+    report = _frequency(spark, tables).orderBy(F.desc("Selected"), "experiment_id", "Variable")
+    path = f"{output_root(spark, tables)}/selection_frequency/report_csv"
     csv.write_csv(report, path)
     return csv.read_csv_typed(spark, path, report.schema)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -54,13 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def output_root(spark: SparkSession) -> str:
-    """Where jobs publish tables: ``spark.creditpanel.output.dir``, else a folder
-    beside the checkpoints."""
-    root = spark.conf.get(OUTPUT_CONF, None)
-    if root:
-        return root
-    return checkpoint_root(spark).rstrip("/") + "/creditpanel-output"
+def output_root(spark: SparkSession, tables: str) -> str:
+    """Where jobs publish what they made from the ``tables`` folder.
+
+    Each source has a folder of its own, so results of one never replace those of
+    another, below ``spark.creditpanel.output.dir`` or beside the checkpoints.
+    """
+    root = spark.conf.get(OUTPUT_CONF, None) or checkpoint_root(spark).rstrip("/") + "/creditpanel-output"
+    return f"{root}/{hashlib.sha1(tables.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

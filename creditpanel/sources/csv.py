@@ -19,6 +19,10 @@ POSITIVE_INF = ["inf", "+inf", "Infinity", "+Infinity"]
 NEGATIVE_INF = ["-inf", "-Infinity"]
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Files with line breaks inside fields cannot be split between tasks, so they are kept small.
+RECORDS_PER_FILE = 100_000
+#: An unquoted empty field is NULL and a quoted one is an empty text: no field holds the NULL mark.
+_EXACT_TEXT = {"multiLine": "true", "nullValue": "\x00NULL\x00", "emptyValue": ""}
 
 
 def _number_text(c: str, dtype) -> F.Column:
@@ -53,6 +57,8 @@ def write_csv(df: DataFrame, path: str, reverse: bool = False, short_inf: bool =
             cols.append(F.col(f.name))
     (df.select(*cols).write.mode("overwrite")
      .option("header", True).option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("maxRecordsPerFile", RECORDS_PER_FILE)
      .csv(path))
 
 
@@ -80,7 +86,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     Unknown header names are an error, as are unparseable numbers (at action time).
     """
     text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("nullValue", "").option("emptyValue", "").csv(path))
+            .options(**_EXACT_TEXT).csv(path))
     header = set(text.columns)
     missing = [f.name for f in schema.fields if f.name not in header]
     extra = sorted(header - {f.name for f in schema.fields})
@@ -91,6 +97,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV inferring types; integers are widened to 64 bits."""
-    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    df = spark.read.option("header", True).option("inferSchema", True).options(**_EXACT_TEXT).csv(path)
     return df.select(*[F.col(f.name).cast("long").alias(f.name) if isinstance(f.dataType, (T.IntegerType, T.ShortType))
                        else F.col(f.name) for f in df.schema.fields])

@@ -149,7 +149,7 @@ def stream_customer_profile(spark: SparkSession, source: str, schema: T.StructTy
         rng = F.col(f"{c}__hi") - F.col(f"{c}__lo")
         cells += [
             F.struct(F.lit(f"{c}_mean").alias("feature"), F.nanvl(s / n, F.lit(None).cast("double")).alias("value")),
-            F.struct(F.lit(f"{c}_sum").alias("feature"), F.coalesce(s, F.lit(0.0)).alias("value")),
+            F.struct(F.lit(f"{c}_sum").alias("feature"), F.nanvl(F.coalesce(s, F.lit(0.0)), F.lit(None).cast("double")).alias("value")),
             F.struct(F.lit(f"{c}_data_range").alias("feature"),
                      F.nanvl(rng, F.lit(None).cast("double")).alias("value")),
         ]
