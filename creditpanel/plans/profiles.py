@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditpanel.functions.columns import nan_to_null
 from creditpanel.operators import profile as prof
+from creditpanel.operators.custom import custom_profile
 from creditpanel.plans import sqlgen
 from creditpanel.schema import BALANCE_COLUMNS, COUNTED_COLUMNS, KEY, PAYMENT_COLUMNS, SPEND_COLUMNS, STATISTICS
 from creditpanel.sources.tables import counted_columns, feature_set, read_table
@@ -96,6 +98,30 @@ def candidate_profile(spark: SparkSession, tables: str) -> DataFrame:
     return prof.customer_features(_statements(spark, tables), feature_set(spark, tables, "candidates"))
 
 
+def approx_quantile_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median and interquartile range of each balance column, long.
+
+    A quantile is an observed value whose rank is off by at most 0.1% of the
+    customer's values.  Sketches merge before the shuffle, so a customer with very
+    many rows costs no more than others.
+    """
+    st = _statements(spark, tables).where(F.col(KEY).isNotNull())
+    sketches = st.groupBy(KEY).agg(*[
+        F.percentile_approx(nan_to_null(c), [0.25, 0.5, 0.75], 1000).alias(c) for c in BALANCE_COLUMNS])
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("q")) for c in BALANCE_COLUMNS])).alias("_c")
+    q = F.col("_c.q")
+    iqr = F.nanvl(q[2] - q[0], F.lit(None).cast("double"))
+    table = sketches.select(KEY, cells).select(KEY, "_c.measure", q[1].alias("median"), iqr.alias("iqr"))
+    return prof.features_long(table, ["median", "iqr"])
+
+
+def custom_statistic_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean, spread, latest value and latest change of each balance column, long."""
+    return custom_profile(
+        _statements(spark, tables), BALANCE_COLUMNS, overall={"mean": F.avg, "std": F.stddev_samp},
+        latest={"last": lambda recent: F.get(recent, 0), "change": lambda recent: F.get(recent, 0) - F.get(recent, 1)})
+
+
 SCORE_FINAL = ["B_1_median", "B_2_mean", "B_2_sum", "B_3_data_range", "B_4_correlation",
                "B_9_mean", "B_9_median", "B_9_sum", "B_18_sum", "B_26_mean"]
 CANDIDATES = [
@@ -119,4 +145,25 @@ PAYMENT_SPEND_PROFILE_SQL = sqlgen.per_customer_long(PAYMENT_COLUMNS + SPEND_COL
 SELECTIVE_PROFILE_SQL = sqlgen.per_customer_wide(SCORE_FINAL, table="scoring_statements")
 CANDIDATE_PROFILE_SQL = sqlgen.per_customer_wide(CANDIDATES)
 
+_CUSTOM = {
+    "mean": "avg(value)",
+    "std": "CASE WHEN isinf(max(value)) OR isinf(min(value)) THEN NULL ELSE stddev_samp(value) END",
+    "last": "max(value) FILTER (WHERE place = 1)",
+    "change": "max(value) FILTER (WHERE place = 1) - max(value) FILTER (WHERE place = 2)",
+}
+CUSTOM_STATISTIC_PROFILE_SQL = f"""
+WITH cells AS (
+  SELECT customer_ID, column_name, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, day, row_id
+  FROM (SELECT customer_ID, row_id, {sqlgen.PARSED_DATE} AS day, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in BALANCE_COLUMNS)}
+        FROM statements WHERE customer_ID IS NOT NULL)
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(BALANCE_COLUMNS)}))),
+placed AS (
+  SELECT *, CASE WHEN value IS NOT NULL THEN row_number() OVER (
+    PARTITION BY customer_ID, column_name, value IS NULL ORDER BY day DESC NULLS LAST, row_id DESC) END AS place FROM cells),
+wide AS (SELECT customer_ID, column_name, {", ".join(f"{sql} AS {name}" for name, sql in _CUSTOM.items())}
+         FROM placed GROUP BY customer_ID, column_name)
+SELECT customer_ID, column_name || '_' || statistic AS feature, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+FROM wide UNPIVOT INCLUDE NULLS (value FOR statistic IN ({", ".join(_CUSTOM)}))
+"""
+
 __all__ = ["KEY"]

@@ -35,6 +35,11 @@ def selection_consensus(spark: SparkSession, tables: str) -> DataFrame:
     return selection.selection_consensus(freq, selection.top_features(freq, 10))
 
 
+def selection_run_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """Per experiment, the mean overlap of the feature sets that its runs kept."""
+    return selection.run_agreement(read_table(spark, tables, "selection_log"))
+
+
 _FREQ = """
 WITH log AS (SELECT DISTINCT experiment_id, run, feature, selected FROM selection_log),
 runs AS (SELECT experiment_id, count(DISTINCT run) AS runs FROM log GROUP BY experiment_id),
@@ -61,3 +66,16 @@ FROM freq f LEFT JOIN (SELECT Variable, count(DISTINCT experiment_id) AS n FROM
   ON f.Variable = t.Variable
 GROUP BY f.Variable
 """
+
+SELECTION_RUN_AGREEMENT_SQL = """
+WITH runs AS (
+  SELECT experiment_id, run, coalesce(list(DISTINCT feature) FILTER (WHERE selected), []) AS kept
+  FROM selection_log GROUP BY experiment_id, run),
+pairs AS (
+  SELECT a.experiment_id, len(list_intersect(a.kept, b.kept)) AS shared, len(a.kept) + len(b.kept) AS total
+  FROM runs a JOIN runs b ON a.experiment_id = b.experiment_id AND a.run < b.run)
+SELECT r.experiment_id, r.runs, p.agreement
+FROM (SELECT experiment_id, count(*) AS runs FROM runs GROUP BY experiment_id) r
+LEFT JOIN (SELECT experiment_id, avg(CASE WHEN total = 0 THEN 1 ELSE shared / (total - shared) END) AS agreement
+           FROM pairs GROUP BY experiment_id) p USING (experiment_id)
+"""

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import glob
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -21,23 +21,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            pass
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
-    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
-        v = datetime.datetime(v.year, v.month, v.day)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        v = v.replace(tzinfo=None)
+    """Plain values; NULL and NaN stay different."""
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, datetime.datetime):
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     return v
 
 
@@ -49,28 +37,24 @@ def _close(a, b, rel=1e-6, abs_=1e-9):
             a, b = float(a), float(b)
         except (TypeError, ValueError):
             return False
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
         if math.isinf(a) or math.isinf(b):
             return a == b
         return abs(a - b) <= abs_ + rel * max(abs(a), abs(b))
     return a == b
 
 
-def rows_of(records, columns):
-    return [tuple(_norm(r[c]) for c in columns) for r in records]
-
-
 def mismatches(spark_df, con, sql, key=None, limit=5):
     """Differences between the Spark rows and the SQL rows (empty when equal)."""
-    got_pd = spark_df.toPandas()
-    exp_pd = con.execute(sql).df()
     cols = list(spark_df.columns)
+    result = con.execute(sql)
+    expected_cols = [c[0] for c in result.description]
     problems = []
-    if [c.lower() for c in exp_pd.columns] != [c.lower() for c in cols]:
-        problems.append(f"columns differ: {cols} vs {list(exp_pd.columns)}")
-        return problems
-    exp_pd.columns = cols
-    got = rows_of(got_pd.to_dict("records"), cols)
-    exp = rows_of(exp_pd.to_dict("records"), cols)
+    if [c.lower() for c in expected_cols] != [c.lower() for c in cols]:
+        return [f"columns differ: {cols} vs {expected_cols}"]
+    got = [tuple(map(_norm, r)) for r in spark_df.collect()]
+    exp = [tuple(map(_norm, r)) for r in result.fetchall()]
     if len(got) != len(exp):
         problems.append(f"row count {len(got)} vs {len(exp)}")
     if key:

@@ -10,8 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from creditpanel.operators import profile
+from creditpanel.operators.custom import custom_profile
 from creditpanel.operators.metrics import rank_population
 from creditpanel.operators.ranking import ranked
+from creditpanel.plans.profiles import approx_quantile_profile
 from creditpanel.session import scratch_path
 from creditpanel.sources import csv
 
@@ -47,3 +49,26 @@ def test_csv_text_is_exact(spark, text):
     path = scratch_path(spark, "csv-test")
     csv.write_csv(df, path)
     assert sorted(map(tuple, csv.read_csv_typed(spark, path, df.schema).collect())) == [(1, text), (2, "x")]
+
+
+def test_approximate_quantiles_stay_within_their_rank_error(spark, sf001):
+    st = spark.read.parquet(f"{sf001}/statements.parquet")
+    found = {tuple(r[:2]): r[2] for r in approx_quantile_profile(spark, sf001).collect()}
+    values = {}
+    for key, value in st.select("customer_ID", "B_1").dropna().collect():
+        values.setdefault(key, []).append(value)
+    for key, held in values.items():
+        median, n = found[key, "B_1_median"], len(held)
+        low, high = sum(v < median for v in held) + 1, sum(v <= median for v in held)
+        assert low <= high and low - (0.01 * n + 1) <= 0.5 * n <= high + 0.01 * n + 1
+
+
+def test_caller_defined_statistics(spark):
+    rows = [("a", 1, "2025-03-01", 5.0), ("a", 2, "2025/04/01", 8.0), ("a", 3, None, 1.0), ("a", 4, "2025-05-01", None),
+            ("b", 5, "2025-03-01", float("nan")), (None, 6, "2025-03-01", 2.0)]
+    st = spark.createDataFrame(rows, "customer_ID string, row_id long, S_2 string, B_1 double")
+    found = custom_profile(st, ["B_1"], {"top": F.max, "spread": lambda v: F.max(v) - F.min(v)},
+                           {"step": lambda recent: F.get(recent, 0) - F.get(recent, 1)})
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "B_1_top", 8.0), ("a", "B_1_spread", 7.0), ("a", "B_1_step", 3.0),
+        ("b", "B_1_top", None), ("b", "B_1_spread", None), ("b", "B_1_step", None)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from creditpanel.plans import landing, metrics, profiles, quality, selection_reports
+from creditpanel.plans import feature_review, landing, metrics, model_review, profiles, quality, selection_reports
 from tests.compare import duck, mismatches
 
 CASES = [
@@ -45,6 +45,13 @@ CASES = [
     (selection_reports, "selection_frequency", ["experiment_id", "Variable"]),
     (selection_reports, "top_features", ["experiment_id", "rank"]),
     (selection_reports, "selection_consensus", ["feature"]),
+    (selection_reports, "selection_run_agreement", ["experiment_id"]),
+    (model_review, "gains_table", ["model_id", "decile"]),
+    (model_review, "metric_by_month", ["model_id", "month"]),
+    (model_review, "blended_scores", ["customer_ID"]),
+    (feature_review, "feature_shortlist", ["feature"]),
+    (feature_review, "feature_stability", ["feature"]),
+    (profiles, "custom_statistic_profile", ["customer_ID", "feature"]),
 ]
 
 
