@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+#: Rows are spread over all shuffle partitions unless that leaves a bucket fewer than this.
+LEAST_ROWS_PER_BUCKET = 1_000
 BROADCAST_ROW_LIMIT = 2_000_000
 
 _BUCKET = "_rank_bucket"
@@ -43,8 +45,10 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _range_cuts(df: DataFrame, n: int, buckets: int) -> list[float]:
+def _range_cuts(df: DataFrame, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
+    if not probs:
+        return []
     cuts = df.stat.approxQuantile(_RANGE, probs, 1.0 / (4 * buckets))
     splits = set()
     for c in cuts:
@@ -58,28 +62,21 @@ def _range_cuts(df: DataFrame, n: int, buckets: int) -> list[float]:
     return sorted(splits)
 
 
-def assign_buckets(df: DataFrame, range_key, tie_key=None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   bucket_col: str = _BUCKET) -> DataFrame:
-    """Add ``bucket_col``: contiguous ranges of the order, each of bounded size.
+def _in_buckets(df: DataFrame, range_key, tie_key, rows_per_bucket: int) -> DataFrame:
+    """Add the bucket column: contiguous ranges of the order, each of bounded size.
 
     ``range_key`` must be a numeric column without NULL or NaN that never
     decreases along the order; ``tie_key`` orders rows that share a range key.
     """
-    return _assign(df, range_key, tie_key, rows_per_bucket, bucket_col)[0]
-
-
-def _assign(df: DataFrame, range_key, tie_key, rows_per_bucket: int, bucket_col: str = _BUCKET):
-    """``(bucketed, number of coarse buckets)``."""
     work = df.withColumn(_RANGE, _as_col(range_key).cast("double"))
     if tie_key is not None:
         work = work.withColumn(_TIE, _as_col(tie_key).cast("double"))
     n = work.count()
+    share = math.ceil(n / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows_per_bucket = min(rows_per_bucket, max(share, LEAST_ROWS_PER_BUCKET))
     buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        out = work.withColumn(bucket_col, F.lit(0).cast("long"))
-        return (out.drop(_RANGE, _TIE) if tie_key is not None else out.drop(_RANGE)), 1
 
-    splits = [-math.inf] + _range_cuts(work, n, buckets) + [math.inf]
+    splits = [-math.inf] + (_range_cuts(work, buckets) or [0.0]) + [math.inf]
     # Infinities get buckets of their own at both ends, so that a bucket which is
     # still too large after the cuts can only hold one tied value.
     finite = F.greatest(F.least(_RANGE, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
@@ -111,8 +108,7 @@ def _assign(df: DataFrame, range_key, tie_key, rows_per_bucket: int, bucket_col:
         bucket = F.col(_COARSE) * width + sub
     else:
         bucket = F.col(_COARSE)
-    out = coarse.withColumn(bucket_col, bucket.cast("long")).drop(_COARSE, _RANGE)
-    return (out.drop(_TIE) if tie_key is not None else out), buckets
+    return coarse.withColumn(_BUCKET, bucket.cast("long")).drop(_COARSE, _RANGE, _TIE)
 
 
 def ranked(df: DataFrame, order_by: Sequence, range_key, partition_by: Sequence[str] = (),
@@ -130,10 +126,7 @@ def ranked(df: DataFrame, order_by: Sequence, range_key, partition_by: Sequence[
     work = df
     for name, expr in sums.items():
         work = work.withColumn(f"_v_{name}", _as_col(expr))
-    bucketed, buckets = _assign(work, range_key, tie_key, rows_per_bucket)
-    if buckets == 1:
-        return _ranked_in_one_bucket(bucketed, order_by, groups, sums, rank_col, totals)
-    work = bucketed
+    work = bucketed = _in_buckets(work, range_key, tie_key, rows_per_bucket)
 
     local = Window.partitionBy(_BUCKET, *groups).orderBy(*[_as_col(o) for o in order_by]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -172,22 +165,6 @@ def ranked(df: DataFrame, order_by: Sequence, range_key, partition_by: Sequence[
     return out.drop(*drop)
 
 
-def _ranked_in_one_bucket(df: DataFrame, order_by, groups, sums, rank_col, totals) -> DataFrame:
-    """Small inputs: one window per group gives ranks, running sums and totals
-    without an offsets table."""
-    by_group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
-    local = by_group.orderBy(*[_as_col(o) for o in order_by]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.withColumn(rank_col, F.row_number().over(local).cast("long"))
-    for name in sums:
-        out = out.withColumn(name, F.sum(f"_v_{name}").over(local))
-    if totals:
-        out = out.withColumn("group_rows", F.count(F.lit(1)).over(by_group))
-        for name in sums:
-            out = out.withColumn(f"total_{name}", F.sum(f"_v_{name}").over(by_group))
-    return out.drop(_BUCKET, *[f"_v_{name}" for name in sums])
-
-
 def with_position(df: DataFrame, order_col: str = "row_id", out: str = "position",
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """0-based position of every row in the whole table ordered by ``order_col``.
