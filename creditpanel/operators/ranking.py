@@ -62,8 +62,8 @@ def _range_cuts(df: DataFrame, buckets: int) -> list[float]:
     return sorted(splits)
 
 
-def _in_buckets(df: DataFrame, range_key, tie_key, rows_per_bucket: int) -> DataFrame:
-    """Add the bucket column: contiguous ranges of the order, each of bounded size.
+def _in_buckets(df: DataFrame, range_key, tie_key, rows_per_bucket: int) -> tuple[DataFrame, int]:
+    """Add the bucket column, contiguous ranges of the order of bounded size each; also gives the row count.
 
     ``range_key`` must be a numeric column without NULL or NaN that never
     decreases along the order; ``tie_key`` orders rows that share a range key.
@@ -85,7 +85,7 @@ def _in_buckets(df: DataFrame, range_key, tie_key, rows_per_bucket: int) -> Data
                                .otherwise(F.col(_COARSE).cast("long") + 1).cast("long")).drop(_FINITE)
 
     refined = {}
-    if tie_key is not None:
+    if tie_key is not None and n > 2 * rows_per_bucket:
         # Buckets that still hold too many rows can only be one tied value.
         sizes = (coarse.groupBy(_COARSE).agg(F.count(F.lit(1)).alias("n"))
                  .where(F.col("n") > 2 * rows_per_bucket).collect())
@@ -108,7 +108,7 @@ def _in_buckets(df: DataFrame, range_key, tie_key, rows_per_bucket: int) -> Data
         bucket = F.col(_COARSE) * width + sub
     else:
         bucket = F.col(_COARSE)
-    return coarse.withColumn(_BUCKET, bucket.cast("long")).drop(_COARSE, _RANGE, _TIE)
+    return coarse.withColumn(_BUCKET, bucket.cast("long")).drop(_COARSE, _RANGE, _TIE), n
 
 
 def ranked(df: DataFrame, order_by: Sequence, range_key, partition_by: Sequence[str] = (),
@@ -126,7 +126,8 @@ def ranked(df: DataFrame, order_by: Sequence, range_key, partition_by: Sequence[
     work = df
     for name, expr in sums.items():
         work = work.withColumn(f"_v_{name}", _as_col(expr))
-    work = bucketed = _in_buckets(work, range_key, tie_key, rows_per_bucket)
+    bucketed, rows = _in_buckets(work, range_key, tie_key, rows_per_bucket)
+    work = bucketed
 
     local = Window.partitionBy(_BUCKET, *groups).orderBy(*[_as_col(o) for o in order_by]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -152,9 +153,9 @@ def ranked(df: DataFrame, order_by: Sequence, range_key, partition_by: Sequence[
             offs = offs.withColumn(f"total_{name}", F.sum(f"_s_{name}").over(whole))
             cols.append(f"total_{name}")
     offs = offs.select(*cols)
-    # The offsets table has one row per (bucket, group) present; check its size
-    # before broadcasting it.
-    if offs.count() <= BROADCAST_ROW_LIMIT:
+    # The offsets table has one row per (bucket, group) present, so never more than the
+    # input; beyond that bound its size is checked before it is broadcast.
+    if rows <= BROADCAST_ROW_LIMIT or offs.count() <= BROADCAST_ROW_LIMIT:
         offs = F.broadcast(offs)
     out = work.join(offs, [_BUCKET, *groups], "inner")
     out = out.withColumn(rank_col, (F.col("_off_n") + F.col("_local_rank")).cast("long"))
