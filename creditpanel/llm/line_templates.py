@@ -6,9 +6,11 @@ a leaf, a position where one word prevails is constant and the others are variab
 lines that agree with enough constants share the leaf's template.
 
 A template recurs when it stands between several different lines above and several
-below.  Copies of one document show a line between the same neighbours, told by
+below.  Adjacent lines that recur together, such as a footer of three lines, are judged
+as one block of any length, by the lines outside the block.  Blank lines are passed over.
+Copies of one document show a line between the same neighbours, told by
 their first characters, and so count once; finding them is left to the search for
-similar documents.  A recurring template stays in the document
+similar documents.  A recurring template or block stays in the document
 with the least id and is dropped elsewhere.  Only DataFrame functions are used.
 """
 
@@ -23,6 +25,8 @@ LEADING_WORDS = 3
 VARIABLE = "<*>"
 #: A neighbouring line is known by so many characters, so that small edits do not make it another.
 NEIGHBOUR_CHARACTERS = 24
+#: A text of which a block makes up so much is a copy of the block, and no surroundings of it.
+COPY_SHARE = 0.8
 
 
 def _masked(line: Column) -> Column:
@@ -32,31 +36,36 @@ def _masked(line: Column) -> Column:
 
 
 def _line_table(texts: DataFrame) -> DataFrame:
-    """``(id, text_key, line_no, leaf, shape, above, below)`` for every line that is not blank."""
-    lines = F.split("text", "\n")
+    """``(id, text_key, place, line_no, leaf, shape, share, above, below)`` for every line that is not blank.
 
-    def start(line: Column) -> Column:
-        return F.substring(line, 1, NEIGHBOUR_CHARACTERS)
+    ``place`` counts the lines that are not blank, and ``share`` is the part of the text that the line makes up.
+    At the edge of a text, the text itself is the surroundings.
+    """
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("line_no")))
+    written = texts.select("id", F.xxhash64("text").alias("text_key"), F.length(F.trim("text")).alias("_size"),
+                           F.filter(numbered, lambda at: F.trim(at["line"]) != "").alias("_lines"))
+
+    def start(i: Column) -> Column:
+        return F.substring(F.ltrim(F.get("_lines", i)["line"]), 1, NEIGHBOUR_CHARACTERS)
 
-    placed = F.transform(lines, lambda line, i: F.struct(
-        line.alias("line"), F.when(i > 0, start(F.get(lines, i - 1))).alias("above"), start(F.get(lines, i + 1)).alias("below")))
-    rows = texts.select("id", F.xxhash64("text").alias("text_key"), F.posexplode(placed).alias("line_no", "_at"))
+    placed = F.transform("_lines", lambda at, i: F.struct(
+        at["line"].alias("line"), at["line_no"].alias("line_no"), start(i - 1).alias("above"), start(i + 1).alias("below")))
+    rows = written.select("id", "text_key", "_size", F.posexplode(placed).alias("place", "_at"))
 
     def seen(neighbour: str) -> Column:
-        # At the edge of a text and beside a blank line, the text itself is the surroundings.
-        blank = F.coalesce(F.trim(neighbour), F.lit("")) == ""
-        return F.when(blank, F.col("text_key")).otherwise(F.xxhash64(neighbour))
+        return F.when(F.col(neighbour).isNull(), F.col("text_key")).otherwise(F.xxhash64(neighbour))
 
     line = _masked(F.col("_at.line"))
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return rows.where(F.trim("_at.line") != "").select(
-        "id", "text_key", "line_no", F.xxhash64(words, F.substring_index(line, " ", LEADING_WORDS)).alias("leaf"),
-        F.xxhash64(line).alias("shape"), seen("_at.above").alias("above"), seen("_at.below").alias("below"))
+    return rows.select(
+        "id", "text_key", "place", "_at.line_no", F.xxhash64(words, F.substring_index(line, " ", LEADING_WORDS)).alias("leaf"),
+        F.xxhash64(line).alias("shape"),
+        (F.length("_at.line") / F.col("_size")).cast("float").alias("share"), seen("_at.above").alias("above"), seen("_at.below").alias("below"))
 
 
-def _places() -> Column:
-    """In how many surroundings a line was seen."""
-    return F.least(F.count_distinct("above"), F.count_distinct("below")).alias("places")
+def _surroundings() -> list[Column]:
+    """How often lines were seen, and between how many different lines above and below."""
+    return [F.count(F.lit(1)).alias("seen"), F.count_distinct("above").alias("n_above"), F.count_distinct("below").alias("n_below")]
 
 
 def _generalised(shapes: DataFrame, texts: DataFrame, agreement: float) -> DataFrame:
@@ -80,33 +89,125 @@ def _generalised(shapes: DataFrame, texts: DataFrame, agreement: float) -> DataF
             .where(F.col("agreement") >= agreement).select("shape"))
 
 
+def _runs(lines: DataFrame, templates: DataFrame, least_places: int) -> DataFrame:
+    """``(text_key, base, id, marks)``: unbroken runs of lines that were seen often, once for each different text.
+
+    A block can only begin with a line seen below enough others, and end with one seen above enough others.
+    Each mark holds the least block that its line can belong to, from place ``first`` to ``last``; they are
+    null if there is none.  It is ``open`` until that block is judged.
+    """
+    marked = (lines.join(broadcast_if_small(templates), "shape").groupBy("text_key", "place")
+              .agg(F.min("id").alias("id"), *(F.min(c).alias(c) for c in (
+                  "template", "share", "above", "below", "n_above", "n_below"))))
+    by_text = Window.partitionBy("text_key").orderBy("place")
+    by_run = Window.partitionBy("text_key", "run").orderBy("place")
+    wide_above, wide_below = F.col("n_above") >= least_places, F.col("n_below") >= least_places
+    first = F.last(F.when(wide_above, F.col("place")), ignorenulls=True).over(by_run)
+    last = F.first(F.when(wide_below, F.col("place")), ignorenulls=True).over(
+        by_run.rowsBetween(0, Window.unboundedFollowing))
+    possible = F.col("first").isNotNull() & F.col("last").isNotNull()
+    mark = F.struct("place", "template", "share", "above", "below", F.when(possible, F.col("first")).alias("first"),
+                    F.when(possible, F.col("last")).alias("last"), (possible & ~(wide_above & wide_below)).alias("open"))
+    return (marked.withColumn("run", F.col("place") - F.row_number().over(by_text))
+            .withColumn("first", first).withColumn("last", last).groupBy("text_key", "run")
+            .agg(F.min("place").alias("base"), F.min("id").alias("id"), F.sort_array(F.collect_list(mark)).alias("marks"))
+            .drop("run").where(F.exists("marks", lambda m: m["open"])))
+
+
+def _widened(runs: DataFrame) -> DataFrame:
+    """``runs`` after their ``verdicts``: a block too narrow on one side takes in the block of the next line there."""
+    def judged(m: Column) -> Column:
+        verdict = F.get(F.filter("verdicts", lambda v: (v["first"] == m["first"]) & (v["last"] == m["last"])), F.lit(0))
+        return m.withField("verdict", F.when(m["open"], verdict))
+
+    def next_to(m: Column) -> Column:
+        above = F.when(m["verdict"]["wide_above"], m).otherwise(F.get("marks", m["first"] - F.col("base") - 1))
+        below = F.when(m["verdict"]["wide_below"], m).otherwise(F.get("marks", m["last"] - F.col("base") + 1))
+        return m.withField("above_block", F.struct(above["first"].alias("first"), above["last"].alias("last"))).withField(
+            "below_block", F.struct(below["first"].alias("first"), below["last"].alias("last")))
+
+    def wider(m: Column) -> Column:
+        alive = m["verdict"].isNotNull() & m["above_block"]["first"].isNotNull() & m["below_block"]["first"].isNotNull()
+        first = F.least(m["first"], m["above_block"]["first"], m["below_block"]["first"])
+        last = F.greatest(m["last"], m["above_block"]["last"], m["below_block"]["last"])
+        return F.struct(
+            m["place"].alias("place"), m["template"].alias("template"), m["share"].alias("share"),
+            m["above"].alias("above"), m["below"].alias("below"),
+            F.when(~m["open"], m["first"]).when(alive, first).alias("first"),
+            F.when(~m["open"], m["last"]).when(alive, last).alias("last"),
+            (m["open"] & alive & ~(m["verdict"]["wide_above"] & m["verdict"]["wide_below"])).alias("open"))
+
+    for step in (judged, next_to, wider):
+        runs = runs.withColumn("marks", F.transform("marks", step))
+    return runs.drop("verdicts").where(F.exists("marks", lambda m: m["open"]))
+
+
+def _lines_in_blocks(lines: DataFrame, templates: DataFrame, least_places: int) -> DataFrame:
+    """``(text_key, place, first_id)`` for every line of a block that recurs though its lines alone do not.
+
+    Finds the least recurring block around each line.  Blocks grow in all texts alike and by whole
+    blocks, so that long ones take few rounds.  A block seen too rarely is given up with all blocks
+    that need it, since a longer one is seen no more often.
+    """
+    runs = stored(_runs(lines, templates, least_places), "line-runs")
+    found = runs.select("text_key", F.col("base").alias("place"), F.col("id").alias("first_id")).limit(0)
+    begin, end = F.col("first") - F.col("base"), F.col("last") - F.col("base")
+    inside = F.slice("marks", begin + 1, end - begin + 1)
+    share = F.aggregate(inside, F.lit(0.0), lambda total, m: total + m["share"])
+    tried = F.transform(F.filter("marks", lambda m: m["open"]), lambda m: F.struct(m["first"].alias("first"), m["last"].alias("last")))
+    while not runs.isEmpty():
+        blocks = stored(runs.select("*", F.inline(F.array_distinct(tried))).select(
+            "text_key", "base", "id", "first", "last", F.xxhash64(F.transform(inside, lambda m: m["template"])).alias("block"),
+            F.when(share < COPY_SHARE, F.get("marks", begin)["above"]).alias("above"),
+            F.when(share < COPY_SHARE, F.get("marks", end)["below"]).alias("below")), "line-blocks")
+        counts = stored(blocks.groupBy("block").agg(*_surroundings(), F.min("id").alias("first_id"))
+                        .where(F.col("seen") >= least_places)
+                        .select("block", "first_id", (F.col("n_above") >= least_places).alias("wide_above"),
+                                (F.col("n_below") >= least_places).alias("wide_below")), "block-places")
+        judged = blocks.join(broadcast_if_small(counts), "block")
+        found = found.unionByName(judged.where("wide_above and wide_below").select(
+            "text_key", F.explode(F.sequence("first", "last")).alias("place"), "first_id"))
+        verdicts = judged.groupBy("text_key", "base").agg(
+            F.collect_list(F.struct("first", "last", "wide_above", "wide_below")).alias("verdicts"))
+        runs = stored(_widened(runs.join(verdicts, ["text_key", "base"])), "line-runs")
+    return found
+
+
 def without_recurring_lines(documents: DataFrame, least_places: int = 3, agreement: float = 0.7,
                             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All rows and columns of ``documents``; recurring lines are cut from the text.
 
-    ``least_places`` is the number of different surroundings from which a template
-    recurs, and ``agreement`` the share of a line's words that must equal the
-    constants of a template.  Adds ``dropped_lines``, replacing a column of that name.
+    ``least_places`` is the number of different surroundings from which a template or
+    block recurs, and ``agreement`` the share of a
+    line's words that must equal the constants of a template.  Adds ``dropped_lines``, replacing a column of that name.
     Blank lines stay.  A null text stays null; repeated rows are treated alike; rows
     without an id keep their text.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     lines = stored(_line_table(texts), "text-lines")
+    places = F.least("n_above", "n_below")
     shapes = stored(lines.groupBy("leaf", "shape").agg(
-        _places(), F.min(F.struct("id", "text_key", "line_no")).alias("example")), "line-shapes")
+        *_surroundings(), F.min(F.struct("id", "text_key", "line_no")).alias("example"))
+        .withColumn("places", places), "line-shapes")
     leaves = (shapes.groupBy("leaf").agg(F.sum("places").alias("_places"), F.count(F.lit(1)).alias("_shapes"))
               .where((F.col("_places") >= least_places) & (F.col("_shapes") > 1)).select("leaf"))
     general = stored(_generalised(stored(shapes.join(leaves, "leaf"), "line-leaves"), texts, agreement), "line-variants")
 
     # Lines outside a general template are templates of their own.
     variants = lines.join(broadcast_if_small(general), "shape")
-    shared = (variants.groupBy("leaf").agg(_places(), F.min("id").alias("first_id")).where(F.col("places") >= least_places)
-              .join(shapes.join(general, "shape", "left_semi").select("leaf", "shape"), "leaf").select("shape", "first_id"))
-    single = (shapes.join(general, "shape", "left_anti").where(F.col("places") >= least_places)
-              .select("shape", F.col("example.id").alias("first_id")))
-    recurring = stored(single.unionByName(shared), "recurring-lines")
-    dropped = (lines.join(broadcast_if_small(recurring), "shape").where("id <> first_id")
-               .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
+    counts = ["seen", "n_above", "n_below", "first_id"]
+    shared = (variants.groupBy("leaf").agg(*_surroundings(), F.min("id").alias("first_id"))
+              .join(shapes.join(general, "shape", "left_semi").select("leaf", "shape"), "leaf")
+              .select("shape", F.col("leaf").alias("template"), *counts))
+    single = (shapes.join(general, "shape", "left_anti").withColumn("first_id", F.col("example.id"))
+              .select("shape", F.col("shape").alias("template"), *counts))
+    templates = stored(single.unionByName(shared).where(F.col("seen") >= least_places), "line-templates")
+    recurring = stored(templates.where(places >= least_places).select("shape", "first_id"), "recurring-lines")
+    in_blocks = stored(_lines_in_blocks(lines, templates.drop("seen", "first_id"), least_places), "recurring-blocks")
+    line = ["id", "text_key", "line_no", "first_id"]
+    dropped = (lines.join(broadcast_if_small(recurring), "shape").select(line)
+               .unionByName(lines.join(broadcast_if_small(in_blocks), ["text_key", "place"]).select(line))
+               .where("id <> first_id").groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
                .agg(F.collect_set("line_no").alias("_dropped")))
 
     kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
