@@ -25,6 +25,8 @@ LEADING_WORDS = 3
 VARIABLE = "<*>"
 #: A neighbouring line is known by so many characters, so that small edits do not make it another.
 NEIGHBOUR_CHARACTERS = 24
+#: A line of more words does not recur by chance, so that two different surroundings suffice.
+LONG_LINE_WORDS = 50
 #: A text of which a block makes up so much is a copy of the block, and no surroundings of it.
 COPY_SHARE = 0.8
 
@@ -36,7 +38,7 @@ def _masked(line: Column) -> Column:
 
 
 def _line_table(texts: DataFrame) -> DataFrame:
-    """``(id, text_key, place, line_no, leaf, shape, share, above, below)`` for every line that is not blank.
+    """``(id, text_key, place, line_no, leaf, shape, long, share, above, below)`` for every line that is not blank.
 
     ``place`` counts the lines that are not blank, and ``share`` is the part of the text that the line makes up.
     At the edge of a text, the text itself is the surroundings.
@@ -59,7 +61,7 @@ def _line_table(texts: DataFrame) -> DataFrame:
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     return rows.select(
         "id", "text_key", "place", "_at.line_no", F.xxhash64(words, F.substring_index(line, " ", LEADING_WORDS)).alias("leaf"),
-        F.xxhash64(line).alias("shape"),
+        F.xxhash64(line).alias("shape"), (words >= LONG_LINE_WORDS).alias("long"),
         (F.length("_at.line") / F.col("_size")).cast("float").alias("share"), seen("_at.above").alias("above"), seen("_at.below").alias("below"))
 
 
@@ -178,7 +180,7 @@ def without_recurring_lines(documents: DataFrame, least_places: int = 3, agreeme
     """All rows and columns of ``documents``; recurring lines are cut from the text.
 
     ``least_places`` is the number of different surroundings from which a template or
-    block recurs, and ``agreement`` the share of a
+    block recurs, two being enough for a long line, and ``agreement`` the share of a
     line's words that must equal the constants of a template.  Adds ``dropped_lines``, replacing a column of that name.
     Blank lines stay.  A null text stays null; repeated rows are treated alike; rows
     without an id keep their text.
@@ -187,7 +189,7 @@ def without_recurring_lines(documents: DataFrame, least_places: int = 3, agreeme
     lines = stored(_line_table(texts), "text-lines")
     places = F.least("n_above", "n_below")
     shapes = stored(lines.groupBy("leaf", "shape").agg(
-        *_surroundings(), F.min(F.struct("id", "text_key", "line_no")).alias("example"))
+        *_surroundings(), F.max("long").alias("long"), F.min(F.struct("id", "text_key", "line_no")).alias("example"))
         .withColumn("places", places), "line-shapes")
     leaves = (shapes.groupBy("leaf").agg(F.sum("places").alias("_places"), F.count(F.lit(1)).alias("_shapes"))
               .where((F.col("_places") >= least_places) & (F.col("_shapes") > 1)).select("leaf"))
@@ -195,15 +197,17 @@ def without_recurring_lines(documents: DataFrame, least_places: int = 3, agreeme
 
     # Lines outside a general template are templates of their own.
     variants = lines.join(broadcast_if_small(general), "shape")
-    counts = ["seen", "n_above", "n_below", "first_id"]
-    shared = (variants.groupBy("leaf").agg(*_surroundings(), F.min("id").alias("first_id"))
+    counts = ["seen", "n_above", "n_below", "long", "first_id"]
+    shared = (variants.groupBy("leaf").agg(*_surroundings(), F.max("long").alias("long"), F.min("id").alias("first_id"))
               .join(shapes.join(general, "shape", "left_semi").select("leaf", "shape"), "leaf")
               .select("shape", F.col("leaf").alias("template"), *counts))
     single = (shapes.join(general, "shape", "left_anti").withColumn("first_id", F.col("example.id"))
               .select("shape", F.col("shape").alias("template"), *counts))
-    templates = stored(single.unionByName(shared).where(F.col("seen") >= least_places), "line-templates")
-    recurring = stored(templates.where(places >= least_places).select("shape", "first_id"), "recurring-lines")
-    in_blocks = stored(_lines_in_blocks(lines, templates.drop("seen", "first_id"), least_places), "recurring-blocks")
+    enough = F.when(F.col("long"), min(2, least_places)).otherwise(least_places)
+    templates = stored(single.unionByName(shared).where(F.col("seen") >= enough), "line-templates")
+    recurring = stored(templates.where(places >= enough).select("shape", "first_id"), "recurring-lines")
+    often = templates.where(F.col("seen") >= least_places).drop("seen", "long", "first_id")
+    in_blocks = stored(_lines_in_blocks(lines, often, least_places), "recurring-blocks")
     line = ["id", "text_key", "line_no", "first_id"]
     dropped = (lines.join(broadcast_if_small(recurring), "shape").select(line)
                .unionByName(lines.join(broadcast_if_small(in_blocks), ["text_key", "place"]).select(line))
