@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.DOTALL)
-_HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?""")
+_HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPAN = {kind: re.compile(kind + r"""\s*=\s*["']?(\d{1,3})""", re.I) for kind in ("colspan", "rowspan")}
 _START = re.compile(r"""start\s*=\s*["']?(-?\d{1,9})""", re.I)
 _SPACES = re.compile(r"[ \t\n\f\r]+")
@@ -140,8 +141,13 @@ def _plain(element: Element) -> str:
                    for c in element.children)
 
 
+def _hidden(attributes: str) -> bool:
+    named = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    return "hidden" in named or bool(_HIDING.search(named.get("style", "")))
+
+
 def _shown(element: Element) -> bool:
-    return element.tag not in _UNSHOWN and not (element.attributes and _HIDING.search(element.attributes))
+    return element.tag not in _UNSHOWN and not (element.attributes and _hidden(element.attributes))
 
 
 def _span(cell: Element, kind: str) -> int:
