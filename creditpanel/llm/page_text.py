@@ -25,13 +25,15 @@ _START = re.compile(r"""start\s*=\s*["']?(-?\d{1,9})""", re.I)
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = set("head script style template noscript iframe object svg math audio video canvas datalist title".split())
+_UNSHOWN = set("head script style template noscript iframe object audio video canvas datalist title".split())
 _RAW = set("script style title textarea xmp noframes iframe noscript".split())
 _IN_HEAD = set("base link meta title style script noscript template html head".split())
 _SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 _BLOCK = _SPACED | set("address article aside body center dd details dialog div dt fieldset figcaption footer form "
                        "header hgroup html legend li main menu nav section summary caption optgroup option".split())
 _ROWS = {"thead", "tbody", "tfoot"}
+#: Parts of drawings and formulas that are not drawn themselves.
+_UNDRAWN = set("desc metadata defs symbol annotation annotation-xml".split())
 #: A start tag ends these open elements, as far out as one of the limits.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -101,7 +103,13 @@ def parse(html: str) -> Element:
             stack[-1].children.append(Element("tr"))
             stack.append(stack[-1].children[-1])
         element = Element(tag, found[3] or found[6] or "")
+        drawn = any(e.tag in ("svg", "math") for e in stack) or tag in ("svg", "math")
+        if drawn and tag in _UNDRAWN:
+            element.attributes = "hidden " + element.attributes
+        closed = drawn and element.attributes.endswith("/")
         stack[-1].children.append(element)
+        if closed:
+            continue
         if tag in _RAW:
             close = re.compile(f"</{re.escape(tag)}(?=[\\s/>])[^>]*>?", re.I).search(html, at)
             inner, at = (html[at:close.start()], close.end()) if close else (html[at:], size)
@@ -155,26 +163,30 @@ def _span(cell: Element, kind: str) -> int:
     return max(1, int(found[1])) if found else 1
 
 
-def _table(table: Element, out: _Lines) -> None:
-    rows: list[Element] = []
-    for child in table.children:
+def _placed(parent: Element, tags: set[str], through: set[str], out: _Lines) -> list[Element]:
+    """The rows of a table or the cells of a row; whatever else stands between them is written to ``out``."""
+    found = []
+    for child in parent.children:
         if isinstance(child, str):
             _render_text(child, out)
         elif _shown(child):
-            if child.tag == "tr":
-                rows.append(child)
-            elif child.tag in _ROWS:
-                rows += [r for r in child.children if isinstance(r, Element) and r.tag == "tr" and _shown(r)]
+            if child.tag in tags:
+                found.append(child)
+            elif child.tag in through or any(isinstance(c, Element) and c.tag in tags for c in child.children):
+                found += _placed(child, tags, through, out)
             else:
                 _render(child, out)
+    return found
+
+
+def _table(table: Element, out: _Lines) -> None:
+    rows = [_placed(row, {"td", "th"}, {"form"}, out) for row in _placed(table, {"tr"}, _ROWS | {"form"}, out)]
     out.flush()
     taken: dict[int, int] = {}  # rows that a cell above still covers, by column
     grid, widths = [], {}
     for row in rows:
         column, cells = 0, {}
-        for cell in row.children:
-            if isinstance(cell, str) or not _shown(cell):
-                continue
+        for cell in row:
             while taken.get(column, 0) > 0:
                 column += 1
             wide, tall = _span(cell, "colspan"), _span(cell, "rowspan")
@@ -227,6 +239,8 @@ def _render(element: Element, out: _Lines) -> None:
     if tag == "br":
         out.inline.append("\v")
         return
+    if tag == "text":
+        out.inline.append(" ")
     block = tag in _BLOCK
     if block:
         out.flush()
