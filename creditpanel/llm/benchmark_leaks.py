@@ -89,7 +89,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
 
     The best window of each pair is returned.  Case and punctuation do not matter.
     Null, empty and short texts, and items of fewer than five words, match nothing;
-    rows without an id are reported under a null id; repeated rows are reported once.
+    documents and items without an id are reported under a null id; repeated rows are reported once.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     items = stored(_items(benchmark, item_column, text_column), "benchmark-items")
@@ -128,7 +128,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     checked = (pairs.join(found.withColumnRenamed("id", "_id"),
                           [F.col("id").eqNullSafe(F.col("_id")), *(pairs[c] == found[c] for c in ("first_word", "n_words", "print"))])
                .select("id", pairs["first_word"], pairs["n_words"], "item", "found")
-               .join(items.select("item", "shingles"), "item")
+               .join(items.select(F.col("item").alias("_item"), "shingles"), F.col("item").eqNullSafe(F.col("_item")))
                .withColumn("similarity", shared / (total - shared)).where(F.col("similarity") >= similarity))
     best = F.max_by(F.struct("first_word", "n_words", "similarity"), F.struct("similarity", -F.col("first_word"))).alias("best")
     return checked.groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column)).agg(best).select(
