@@ -38,9 +38,19 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, tables_folder: str) ->
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of similar ones."""
+    """Keep the document with the least id of each group of similar ones, and of repeated rows one.
+
+    A document without an id goes only if another one has the same text.
+    """
     groups = ngram_join.similar_text_components(docs, words=5, percent=80)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    # Blank texts are no copies of each other unless they have the same id.
+    blank = F.trim(F.coalesce("text", F.lit(""))) == ""
+    kept = _without(docs, groups.where("doc_id <> component_id")).withColumn(
+        "_text_key", F.xxhash64("text", F.when(blank, F.col("doc_id"))))
+    repeated = broadcast_if_small(stored(kept.groupBy("_text_key").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("doc_id").alias("_least")).where("_rows > 1"), "repeated"))
+    copies = kept.join(repeated, "_text_key").where(F.col("doc_id").eqNullSafe(F.col("_least"))).dropDuplicates(["_text_key"])
+    return kept.join(repeated, "_text_key", "left_anti").select(*docs.columns).unionByName(copies.select(*docs.columns))
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
