@@ -183,7 +183,7 @@ def find_page(spark: SparkSession, index_folder: str, url: str) -> bytes | None:
     """The latest-numbered capture of one URL: its payload, or None when it was never archived.
 
     Only blocks whose key range holds the URL are read, and of an archive only the
-    bytes of the record.  A revisit leads to the payload it refers to.
+    bytes of the record.  A revisit leads to the payload it refers to; finding that one reads the whole index.
     """
     key = url_key(re.sub(r"[\x00-\x20\x7f]", _unsafe, url))
     names = [c.split()[0] for c in _CAPTURES.split(", ")]
@@ -201,8 +201,13 @@ def find_page(spark: SparkSession, index_folder: str, url: str) -> bytes | None:
     if capture["refers_to"] is not None:
         capture = (read_index(spark, index_folder).where(F.col("page_id") == capture["refers_to"])
                    .where("record_type = 'response'").first().asDict())
-    cut = F.expr(f"substring(content, {capture['offset'] + 1}, {capture['length']})")
-    member = spark.read.format("binaryFile").load(capture["file"]).select(cut).first()[0]
+    path = spark._jvm.org.apache.hadoop.fs.Path(capture["file"])
+    archive = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    try:
+        archive.seek(capture["offset"])
+        member = bytes(archive.readNBytes(capture["length"]))
+    finally:
+        archive.close()
     return read_record(zlib.decompress(member, _GZIP))[1]
 
 
