@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpanel.llm import (
-    benchmark_leaks, line_templates, ngram_join, packing, page_text, personal_data, quality_rules, vector_search, web_archive)
+    benchmark_leaks, chat_format, conversation_repair, line_templates, ngram_join, packing, page_text, personal_data,
+    quality_rules, vector_search, web_archive)
+from creditpanel.llm.storage import stored
 from creditpanel.sources.tables import read_table
 
 
@@ -85,3 +87,31 @@ def leaked_benchmark_items(spark: SparkSession, tables_folder: str) -> DataFrame
 def documents_without_recurring_lines(spark: SparkSession, tables_folder: str) -> DataFrame:
     """All documents, with lines that recur across them kept once."""
     return line_templates.without_recurring_lines(read_table(spark, tables_folder, "documents"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of every formatted conversation of text turns, read back from the formatted text."""
+    turns = turns.withColumn("parts", chat_format.text_part(F.col("text")))
+    text, trained = chat_format.joined_text(F.col("pieces")), chat_format.trained_text(F.col("pieces"))
+    done = chat_format.formatted_conversations(turns).select("conv_id", text.alias("text"), trained.alias("trained"))
+    read = done.withColumn("turns", chat_format.read_turns(F.col("text")))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                       F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+                       F.length("text").cast("long").alias("formatted_chars"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired text of each of ``conversations``.
+
+    One without turns has no faults, no edits and an empty text.
+    """
+    plans = stored(conversation_repair.repair_plans(turns), "repair-plans")
+    digests = conversation_repair.text_digests(conversation_repair.repaired_turns(turns, plans))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    key = conversations.select(F.col("conv_id").alias("_conversation")).distinct()
+    found = plans.join(digests, plans["conv_id"].eqNullSafe(digests["conv_id"]), "left").drop(digests["conv_id"])
+    return key.join(found, F.col("_conversation").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("_conversation").alias("conv_id"), *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
