@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpanel.llm import (
-    benchmark_leaks, chat_format, conversation_repair, line_templates, ngram_join, packing, page_text, personal_data,
-    quality_rules, vector_search, web_archive)
+    benchmark_leaks, chat_format, conversation_repair, language_kernel, line_templates, ngram_join, packing, page_text,
+    personal_data, quality_rules, vector_search, web_archive)
 from creditpanel.llm.storage import stored
 from creditpanel.sources.tables import read_table
 
@@ -115,3 +115,12 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
         F.col("_conversation").alias("conv_id"), *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
         F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """The language of every document, learned from the three quarters of them that are not held out."""
+    documents = read_table(spark, tables_folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_kernel.fit_languages(documents.where(~held_out))
+    return language_kernel.predicted_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
