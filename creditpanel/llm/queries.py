@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpanel.llm import (
-    benchmark_leaks, chat_format, conversation_repair, language_kernel, line_templates, ngram_join, packing, page_text,
-    personal_data, quality_rules, vector_search, web_archive)
+    benchmark_leaks, chat_format, conversation_repair, embedding_whitening, language_kernel, line_templates, ngram_join,
+    packing, page_text, personal_data, quality_rules, vector_search, web_archive)
 from creditpanel.llm.storage import stored
 from creditpanel.sources.tables import read_table
 
@@ -124,3 +124,15 @@ def document_languages(spark: SparkSession, tables_folder: str) -> DataFrame:
     model = language_kernel.fit_languages(documents.where(~held_out))
     return language_kernel.predicted_languages(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, a row each."""
+    grid = embedding_whitening.grid_vectors(read_table(spark, tables_folder, "embeddings"))
+    fitted = embedding_whitening.fit_whitening(grid)
+    variances = F.array(*[F.lit(float(v)) for v in fitted.variances]).cast("array<double>")
+    rows = embedding_whitening.whitened_vectors(grid, fitted).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"), "deviation",
+                       "whitened", F.try_divide(F.get(variances, "at"), F.lit(fitted.total)).alias("explained"),
+                       F.lit(fitted.identity_error).alias("identity_error"))
