@@ -99,9 +99,12 @@ def fit_languages(known: DataFrame, penalty: float = 1e-4, text_column: str = "t
     """
     rows = known.select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
     rows = rows.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("mark", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("mark"))
-    last = (rows.select("language", "mark").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE)
-            .groupBy("language").agg(F.max("mark").alias("last")))
+    marks = rows.select("language", "mark").distinct()
+    # The least marks of ever larger shares, so that no task meets all texts of a language.
+    for shares in (256, 8, 1):
+        share = Window.partitionBy("language", F.pmod("mark", F.lit(shares))).orderBy("mark")
+        marks = marks.withColumn("place", F.row_number().over(share)).where(F.col("place") <= SAMPLE)
+    last = marks.groupBy("language").agg(F.max("mark").alias("last"))
     sample = rows.join(F.broadcast(last), "language").where("mark <= last").dropDuplicates(["language", "mark"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
