@@ -209,13 +209,15 @@ def without_recurring_lines(documents: DataFrame, least_places: int = 3, agreeme
     often = templates.where(F.col("seen") >= least_places).drop("seen", "long", "first_id")
     in_blocks = stored(_lines_in_blocks(lines, often, least_places), "recurring-blocks")
     line = ["id", "text_key", "line_no", "first_id"]
+    own = "_" * max(map(len, documents.columns)) + "_"  # begins names that no column of the documents can have
     dropped = (lines.join(broadcast_if_small(recurring), "shape").select(line)
                .unionByName(lines.join(broadcast_if_small(in_blocks), ["text_key", "place"]).select(line))
-               .where("id <> first_id").groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
-               .agg(F.collect_set("line_no").alias("_dropped")))
+               .where("id <> first_id").groupBy(F.col("id").alias(own + "id"), F.col("text_key").alias(own + "key"))
+               .agg(F.collect_set("line_no").alias(own + "dropped")))
 
-    kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
+    kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains(own + "dropped", i)), "\n")
     joined = documents.join(broadcast_if_small(stored(dropped, "dropped-lines")).hint("shuffle_hash"), [
-        F.col(id_column) == F.col("_id"), F.xxhash64(text_column) == F.col("_key")], "left")
-    return (joined.withColumn(text_column, F.when(F.col("_dropped").isNull(), F.col(text_column)).otherwise(kept))
-            .withColumn("dropped_lines", F.coalesce(F.size("_dropped"), F.lit(0))).drop("_id", "_key", "_dropped"))
+        F.col(id_column) == F.col(own + "id"), F.xxhash64(text_column) == F.col(own + "key")], "left")
+    return (joined.withColumn(text_column, F.when(F.col(own + "dropped").isNull(), F.col(text_column)).otherwise(kept))
+            .withColumn("dropped_lines", F.coalesce(F.size(own + "dropped"), F.lit(0)))
+            .drop(own + "id", own + "key", own + "dropped"))

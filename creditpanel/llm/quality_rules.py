@@ -7,6 +7,7 @@ weighs them, and the kept rules compile into one Spark column expression.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -63,7 +64,8 @@ def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: flo
     """Learn from rows with ``STATISTICS`` and a ``label`` of 0 or 1.
 
     With labels of one kind only there is nothing to tell apart: every text then
-    scores close to that label, and 0.5 when there are no labels at all.
+    scores close to that label, and 0.5 when there are no labels at all.  If the
+    statistics tell nothing about the labels, every text scores the share of good ones.
     """
     seen = {r["label"] for r in labelled.select(F.col("label").cast("int")).distinct().collect()}
     if len(seen) < 2:
@@ -71,6 +73,10 @@ def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: flo
     rows = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(labelled).cache()
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(rows)
     rules = tree_rules(forest.toDebugString)
+    if not rules:
+        good = rows.agg(F.avg("label")).first()[0]
+        rows.unpersist()
+        return RuleEnsemble(math.log(good / (1 - good)), ())
     marks = rows.select("label", F.array(*map(_holds, rules)).alias("held"))
     from pyspark.ml.functions import array_to_vector
     marks = marks.select("label", array_to_vector("held").alias("features"))
