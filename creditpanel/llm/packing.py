@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditpanel.llm.storage import stored
-from creditpanel.llm.tokens import TokenEncoder
+from creditpanel.llm.tokens import lasting_encoder
 
 #: Pieces packed by one task, on average.
 PARTITION_PIECES = 100_000
@@ -39,7 +39,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4096
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer_file)
+        encoder = lasting_encoder(tokenizer_file)
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)

@@ -1,7 +1,7 @@
 """Token ids of whole texts, through a cache of words.
 
 A byte-pair tokenizer that drops white space gives each word the same ids
-wherever it stands, so a word is encoded once per task and looked up after that.
+wherever it stands, so a word is encoded once per Python worker and looked up after that.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from array import array
 from unicodedata import is_normalized
 
 import regex
+import tokenizers
 from tokenizers import Tokenizer
 
-#: Words kept by a task; beyond that the cache starts anew.
+#: Beyond so many words the cache starts anew, and those used again are taken over from the one before.
 CACHED_WORDS = 200_000
 #: Characters that Python splits at but the tokenizers do not, or that fold to
 #: lower case by context; texts that hold one are encoded whole.
@@ -40,6 +41,7 @@ class TokenEncoder:
         self.pattern = self._word_pattern(layout)
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     @staticmethod
@@ -69,12 +71,25 @@ class TokenEncoder:
                 or any(s in lower for s in self.special)):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self.words) > CACHED_WORDS:
-            self.words, self.parts = {}, {}
+            self.words, self.earlier, self.parts = {}, self.words, {}
         words, known = lower.split(), self.words
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
             for w in words:
                 if w not in known:
-                    known[w] = self._word(w)
+                    known[w] = self.earlier.get(w) or self._word(w)
             return b"".join([known[w] for w in words])
+
+
+def lasting_encoder(tokenizer_file: str) -> TokenEncoder:
+    """The encoder of a file, kept with its words for all tasks of a Python worker.
+
+    Functions of this package reach each task as new copies, so the encoders are held by
+    the tokenizer package, which a worker imports once.
+    """
+    held = tokenizers.__dict__.setdefault("_word_encoders", {})
+    key = tokenizer_file, os.stat(tokenizer_file).st_mtime_ns
+    if key not in held:
+        held[key] = TokenEncoder(tokenizer_file)
+    return held[key]
