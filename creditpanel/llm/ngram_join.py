@@ -36,6 +36,8 @@ from creditpanel.llm.storage import broadcast_if_small, stored
 #: Cells of the frequency table.  N-grams that share a cell share a count, which
 #: costs some pruning and never a link.
 FREQUENCY_CELLS = 1 << 20
+#: Counts sent together between tasks.
+FREQUENCY_BLOCK = 512
 #: A group of texts compared by one task holds about twice this many at most.
 BLOCK_TEXTS = 1500
 BLOCK_NGRAMS = 2_000_000
@@ -62,14 +64,27 @@ def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
                     held, size = [], 0
             if held:
                 total += np.bincount(np.concatenate(held), minlength=FREQUENCY_CELLS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["cell", "n"])
-
-    counts = (texts.select("text").mapInArrow(count, "cell long, n long")
-              .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    table = np.zeros(FREQUENCY_CELLS, np.int64)
-    table[counts.column("cell").to_numpy()] = counts.column("n").to_numpy()
-    return np.minimum(table, 2**32 - 1).astype(np.uint32)
+        # Counts only order n-grams, so the most common ones of a task may share a place.
+        blocks = np.minimum(total, 2**16 - 1).astype("<u2").reshape(-1, FREQUENCY_BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([b.tobytes() for b in blocks[used]], pa.binary())],
+                                         names=["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                held = total.setdefault(block, np.zeros(FREQUENCY_BLOCK, "<u4"))
+                held += np.minimum(np.frombuffer(counts, "<u2"), np.uint32(2**32 - 1) - held)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(
+            [t.tobytes() for t in total.values()], pa.binary())], names=["block", "counts"])
+
+    layout = "block long, counts binary"
+    sums = texts.select("text").mapInArrow(count, layout).repartition("block").mapInArrow(add, layout).toArrow()
+    table = np.zeros((FREQUENCY_CELLS // FREQUENCY_BLOCK, FREQUENCY_BLOCK), np.uint32)
+    for block, counts in zip(sums["block"].to_pylist(), sums["counts"].to_pylist()):
+        table[block] = np.frombuffer(counts, "<u4")
+    return table.ravel()
 
 
 def _profiles(texts: DataFrame, words: int, percent: int, frequencies) -> DataFrame:
