@@ -14,8 +14,8 @@ from creditpanel.plans.sqlgen import PARSED_DATE, clean
 from creditpanel.schema import DOUBLE_MEASURES, KEY, RAW_LAYOUT, ROW_ID
 from creditpanel.session import output_root
 from creditpanel.sources import csv
-from creditpanel.sources.landing import land_labels, land_statements, merge_scores, read_latest
-from creditpanel.sources.tables import raw_columns, read_table
+from creditpanel.sources.landing import land_export, land_labels, land_statements, merge_scores, read_latest
+from creditpanel.sources.tables import raw_columns, read_statements, read_table
 
 LANDED_KEEP = [ROW_ID, KEY, "statement_date", "D_63", "D_64", "B_31", "loaded_at"]
 
@@ -28,7 +28,14 @@ def landed_long(clean: DataFrame) -> DataFrame:
 def statement_landing(spark: SparkSession, tables: str) -> DataFrame:
     """Validate, type and de-duplicate statements; quarantine unusable rows."""
     out = f"{output_root(spark, tables)}/statement_landing"
-    clean_path, _ = land_statements(read_table(spark, tables, "statements"), raw_columns(spark, tables), out)
+    clean_path, _ = land_statements(read_statements(spark, tables), raw_columns(spark, tables), out)
+    return landed_long(spark.read.parquet(clean_path))
+
+
+def landed_export(spark: SparkSession, export: str, tables: str) -> DataFrame:
+    """Land the CSV export in folder ``export`` by the column dictionary of ``tables``, shown long."""
+    out = f"{output_root(spark, tables)}/export_landing"
+    clean_path, _ = land_export(spark, export, read_table(spark, tables, "column_dictionary"), out)
     return landed_long(spark.read.parquet(clean_path))
 
 

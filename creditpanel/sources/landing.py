@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from creditpanel.functions.columns import nan_to_null, parse_statement_date
 from creditpanel.operators.labels import clean_labels, contradictory_labels, current_scores
 from creditpanel.schema import KEY, LOADED_AT, ROW_ID
+from creditpanel.sources.csv import read_csv_typed
+from creditpanel.sources.publish import publish
+from creditpanel.sources.tables import declared_schema
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -74,19 +77,35 @@ def clean_statements(statements: DataFrame, raw_columns: list[str], key: str = K
     return clean, quarantine
 
 
+def _publish_landed(clean: DataFrame, quarantine: DataFrame, out: str) -> tuple[str, str]:
+    def write(folder: str) -> None:
+        clean.write.parquet(f"{folder}/clean")
+        quarantine.write.parquet(f"{folder}/quarantine")
+
+    folder = publish(clean.sparkSession, out, write)
+    return f"{folder}/clean", f"{folder}/quarantine"
+
+
 def land_statements(statements: DataFrame, raw_columns: list[str], out: str) -> tuple[str, str]:
-    """Write ``<out>/clean`` and ``<out>/quarantine``; a rerun replaces both whole."""
-    clean, quarantine = clean_statements(statements, raw_columns)
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return f"{out}/clean", f"{out}/quarantine"
+    """Publish the clean and the quarantined statements below ``out``; a rerun replaces both whole."""
+    return _publish_landed(*clean_statements(statements, raw_columns), out)
+
+
+def land_export(spark: SparkSession, export: str, dictionary: DataFrame, out: str) -> tuple[str, str]:
+    """Land a folder of headed CSV files, typed by ``dictionary`` (``column_name``, ``declared_type``, ``position``).
+
+    Columns are found by their header, in whatever order they stand.  Missing numbers and
+    NaN become NULL, infinities and texts stay as they are.  A number that cannot be read
+    ends the load, and what was landed before stays the published table.
+    """
+    schema = declared_schema(dictionary)
+    raw = [f.name for f in schema.fields if f.name not in (ROW_ID, LOADED_AT)]
+    return land_statements(read_csv_typed(spark, export, schema), raw, out)
 
 
 def land_labels(labels: DataFrame, out: str) -> tuple[str, str]:
-    """Write one label per agreeing customer and quarantine contradictory ones."""
-    clean_labels(labels).write.mode("overwrite").parquet(f"{out}/clean")
-    contradictory_labels(labels).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return f"{out}/clean", f"{out}/quarantine"
+    """Publish one label per agreeing customer, and the contradictory ones as quarantine."""
+    return _publish_landed(clean_labels(labels), contradictory_labels(labels), out)
 
 
 def merge_scores(spark: SparkSession, new_rows: DataFrame, table: str, version: int | None = None) -> int:

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from creditpanel.schema import COUNTED_COLUMNS
+from creditpanel.schema import COUNTED_COLUMNS, LOADED_AT, ROW_ID
+
+#: Types of the export's declarations.  Half precision is only how the issuer stores numbers.
+DECLARED_TYPES = {"object": T.StringType(), "int64": T.LongType(), "float16": T.DoubleType()}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +39,22 @@ def raw_columns(spark: SparkSession, folder: str) -> list[str]:
     """The declared raw layout (customer_ID, S_2, measures) in declared order."""
     rows = read_table(spark, folder, "column_dictionary").orderBy("position").select("column_name").collect()
     return [r[0] for r in rows]
+
+
+def declared_schema(dictionary: DataFrame) -> T.StructType:
+    """The layout of the statement export by its ``column_dictionary``, then row number and load time."""
+    rows = dictionary.orderBy("position").select("column_name", "declared_type").collect()
+    return T.StructType([*(T.StructField(name, DECLARED_TYPES[kind]) for name, kind in rows),
+                         T.StructField(ROW_ID, T.LongType()), T.StructField(LOADED_AT, T.TimestampType())])
+
+
+def read_statements(spark: SparkSession, folder: str, name: str = "statements") -> DataFrame:
+    """A statements table with the declared type of each column, assigned by name.
+
+    A value that does not fit its type ends the job that reads it.
+    """
+    table = read_table(spark, folder, name)
+    declared = declared_schema(read_table(spark, folder, "column_dictionary"))
+    types = {f.name: f.dataType for f in declared.fields}
+    return table.select(*[F.col(f.name).cast(types[f.name]).alias(f.name)
+                          if types.get(f.name, f.dataType) != f.dataType else F.col(f.name) for f in table.schema.fields])
