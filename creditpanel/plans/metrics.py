@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from creditpanel.operators import labels as lab
 from creditpanel.operators import metrics as met
+from creditpanel.operators.resampling import metric_interval, resampled_metrics
 from creditpanel.schema import KEY, NEGATIVE_WEIGHT, TOP_SHARE
+from creditpanel.session import stored
 from creditpanel.sources.tables import read_table
 
 
@@ -104,6 +106,14 @@ def model_ranking_metric(spark: SparkSession, tables: str) -> DataFrame:
                                           "gini_best", "normalized_gini", "metric")
 
 
+def metric_confidence(spark: SparkSession, tables: str) -> DataFrame:
+    """Per model, the ranking metric with its 95% bootstrap interval."""
+    ranked = stored(ranked_population(spark, tables), "ranked-population")
+    limits = metric_interval(resampled_metrics(ranked))
+    return (met.summarize(ranked).select("model_id", "metric").join(limits, "model_id", "left")
+            .select("model_id", "metric", *[F.when(F.col("metric").isNotNull(), F.col(c)).alias(c) for c in ("lower", "upper")]))
+
+
 def approx_ranking_metric(spark: SparkSession, tables: str) -> DataFrame:
     """The metric estimated from 10,000 score bins per model, without a global ordering."""
     return met.binned_summary(population(spark, tables)).select(

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.creditpanel.output.dir"
@@ -68,3 +68,14 @@ def output_root(spark: SparkSession, tables: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, below the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/creditpanel-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    The result has a short lineage: later steps, and retries after an executor
+    is lost, read the files instead of computing the rows again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
