@@ -261,3 +261,23 @@ def test_typed_csv_goes_by_header_and_fails_on_bad_numbers(spark, tmp_path):
         fh.write("a,b,name\n1,abc,x\n")
     with pytest.raises(Exception):
         csv.read_csv_typed(spark, bad, schema).collect()
+
+
+def test_hot_deck_with_one_donor_and_none(spark):
+    rows = [(i, c, v) for i in range(60) for c, v in (
+        ("one", 7.0 if i == 3 else None), ("none", None), ("full", float(i)), ("some", float(i) if i % 3 else None))]
+    cells = spark.createDataFrame(rows, "row_id long, measure string, value double")
+    for few in (0, 30, 1000):
+        filled = {(r.measure, r.row_id): r.value for r in impute.hot_deck(cells, "row_id", few_donors=few, rows_per_bucket=9).collect()}
+        assert len(filled) == len(rows)
+        assert {filled["one", i] for i in range(60)} == {7.0} and {filled["none", i] for i in range(60)} == {None}
+        assert all(filled["full", i] == i for i in range(60))
+        drawn = [filled["some", i] for i in range(0, 60, 3)]
+        assert all(v % 3 for v in drawn) and len(set(drawn)) > 5
+
+
+def test_hot_deck_draws_every_donor_alike(spark):
+    cells = spark.range(40_000).selectExpr("id row_id", "'m' measure", "if(id < 20, double(id), null) value")
+    for few in (0, 1000):
+        out = impute.hot_deck(cells, "row_id", few_donors=few, rows_per_bucket=6).groupBy("value").count().collect()
+        assert len(out) == 20 and all(abs(r["count"] - 2000) < 250 for r in out)
