@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from creditpanel.operators import labels as lab
 from creditpanel.operators import profile as prof
+from creditpanel.operators.correlation import pairwise_correlations
 from creditpanel.operators.ranking import ranked
 from creditpanel.plans import sqlgen
 from creditpanel.schema import BALANCE_COLUMNS, COUNTED_COLUMNS, KEY, STATISTICS, count_names, feature_names
-from creditpanel.session import checkpoint_root
+from creditpanel.session import checkpoint_root, stored
 from creditpanel.sources.tables import counted_columns, read_table
 
 SHORTLIST_SIZE = 29
@@ -59,6 +60,16 @@ def feature_shortlist(spark: SparkSession, tables: str) -> DataFrame:
             .withColumn("rank", rank).withColumn("shortlisted", F.col("rank") <= SHORTLIST_SIZE))
 
 
+def feature_redundancy(spark: SparkSession, tables: str) -> DataFrame:
+    """The correlation of every two features over the customers that have both."""
+    names = sorted(feature_names(BALANCE_COLUMNS) + count_names(counted_columns(spark, tables)))
+    cells = F.sort_array(F.collect_list(F.struct("feature", "value")))
+    vectors = _features(spark, tables, "statements").groupBy(KEY).agg(
+        F.transform(cells, lambda c: c["value"].cast("double")).alias("values"))
+    pairs = pairwise_correlations(stored(vectors, "feature-vectors"), names)
+    return pairs.withColumnRenamed("rows", "customers")
+
+
 def feature_stability(spark: SparkSession, tables: str) -> DataFrame:
     """The population stability index of every feature between training and scoring customers.
 
