@@ -20,8 +20,7 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((
                   r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?""")
 _HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-_SPAN = {kind: re.compile(kind + r"""\s*=\s*["']?(\d{1,3})""", re.I) for kind in ("colspan", "rowspan")}
-_START = re.compile(r"""start\s*=\s*["']?(-?\d{1,9})""", re.I)
+_NUMBER = re.compile(r"""["']?\s*(-?\d{1,9})""")
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -74,12 +73,15 @@ def parse(html: str) -> Element:
                 stack.pop()
             stack[-1].children.append(unescape(part) if "&" in part else part)
 
+    tags_end = html.rfind(">") + 1  # what opens after it never closes
     while at < size:
-        found = _TAG.search(html, at)
+        found = _TAG.search(html, at, tags_end) if at < tags_end else None
         if not found:
-            text(html[at:])
+            text(re.split("<[!?]", html[at:], maxsplit=1)[0])
             break
         text(html[at:found.start()])
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            break
         at = found.end()
         tag = (found[2] or found[5] or "").lower()
         if not tag:
@@ -149,8 +151,19 @@ def _plain(element: Element) -> str:
                    for c in element.children)
 
 
+def _named(attributes: str) -> dict[str, str]:
+    """Attributes by name; of repeated ones the first counts."""
+    return {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+
+
+def _number(element: Element, name: str) -> int:
+    """The number that an attribute holds, 1 if there is none."""
+    found = _NUMBER.match(_named(element.attributes).get(name, ""))
+    return int(found[1]) if found else 1
+
+
 def _hidden(attributes: str) -> bool:
-    named = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    named = _named(attributes)
     return "hidden" in named or bool(_HIDING.search(named.get("style", "")))
 
 
@@ -159,8 +172,7 @@ def _shown(element: Element) -> bool:
 
 
 def _span(cell: Element, kind: str) -> int:
-    found = _SPAN[kind].search(cell.attributes)
-    return max(1, int(found[1])) if found else 1
+    return min(max(1, _number(cell, kind)), 999)
 
 
 def _placed(parent: Element, tags: set[str], through: set[str], out: _Lines) -> list[Element]:
@@ -212,8 +224,7 @@ def _table(table: Element, out: _Lines) -> None:
 
 
 def _list(element: Element, out: _Lines) -> None:
-    found = _START.search(element.attributes)
-    number = int(found[1]) if found else 1
+    number = _number(element, "start")
     for child in element.children:
         if isinstance(child, str):
             _render_text(child, out)

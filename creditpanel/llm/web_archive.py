@@ -52,6 +52,11 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{query}"
 
 
+def _compressed(content: bytes) -> bytes:
+    packer = zlib.compressobj(3, zlib.DEFLATED, _GZIP)
+    return packer.compress(content) + packer.flush()
+
+
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     revisit = refers_to is not None
     body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (b"" if revisit else payload)
@@ -66,8 +71,9 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
         fields += [f"WARC-Refers-To: <urn:page:{refers_to}>",
                    "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     record = "\r\n".join(fields).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
-    packer = zlib.compressobj(3, zlib.DEFLATED, _GZIP)
-    return packer.compress(record) + packer.flush()
+    packed = _compressed(record)
+    # A member ends with the length of its contents, whose last byte is 0 below 16 MB.
+    return packed if packed[-1] == 0 else packed + _compressed(b"")
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", id_column: str = "page_id",
@@ -89,8 +95,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 columns = [c.to_pylist() for c in batch.slice(first, 500).columns]
-                yield pa.RecordBatch.from_arrays([pa.array([_record(*row, date) for row in zip(*columns)], pa.binary())],
-                                                 names=["value"])
+                # The line separator of the files puts back the last byte, so that members stand back to back.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_record(*row, date)[:-1] for row in zip(*columns)], pa.binary())], names=["value"])
 
     (rows.join(shared, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
      .mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
@@ -98,12 +105,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
 
 
 def members(content: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """``(offset, length, record)`` of every gzip member; zero bytes between members are skipped."""
+    """``(offset, length, record)`` of every gzip member that is not empty."""
     at, view = 0, memoryview(content)
     while at < len(content):
-        if content[at] == 0:
-            at += 1
-            continue
         start, unpacker, parts = at, zlib.decompressobj(_GZIP), []
         while not unpacker.eof:
             chunk = view[at:at + 8192]
@@ -112,7 +116,8 @@ def members(content: bytes) -> Iterator[tuple[int, int, bytes]]:
             parts.append(unpacker.decompress(chunk))
             at += len(chunk)
         at -= len(unpacker.unused_data)
-        yield start, at - start, b"".join(parts)
+        if record := b"".join(parts):
+            yield start, at - start, record
 
 
 def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
