@@ -7,7 +7,7 @@ all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpanel.llm import benchmark_leaks, line_templates, ngram_join, quality_rules
@@ -19,14 +19,23 @@ from creditpanel.sources.tables import read_table
 LEAST_QUALITY = 0.3
 
 
+def _own_id() -> Column:
+    return F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-2**63)))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """Documents without an id get a negative one from their text, so that they can be judged like others."""
+    return docs.withColumn("doc_id", _own_id())
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(stored(ids.select("doc_id").distinct(), "rejected")), "doc_id", "left_anti").select(
-        *docs.columns)
+    rejected = broadcast_if_small(stored(ids.select(F.col("doc_id").alias("_rejected")).distinct(), "rejected"))
+    return docs.join(rejected, _own_id() == F.col("_rejected"), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
-    """Reject documents of poor quality."""
-    scores = quality_rules.quality_scores(docs, read_table(spark, tables_folder, "labels"))
+    """Reject documents of poor quality; a null text is judged as an empty one."""
+    scores = quality_rules.quality_scores(_identified(docs), read_table(spark, tables_folder, "labels"))
     return _without(docs, scores.where(F.col("score") < LEAST_QUALITY))
 
 
@@ -54,8 +63,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_folder: str)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
-    """Remove documents that hold a benchmark item."""
-    return _without(docs, benchmark_leaks.benchmark_leaks(docs, read_table(spark, tables_folder, "benchmark")))
+    """Remove documents that hold a benchmark item, those without an id included."""
+    return _without(docs, benchmark_leaks.benchmark_leaks(_identified(docs), read_table(spark, tables_folder, "benchmark")))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
