@@ -40,7 +40,8 @@ def rank_population(population: DataFrame, score: str = "prediction", key: str =
     df = population.withColumn("weight", class_weight(target, negative_weight)) \
         .withColumn("_pos", F.when(F.col(target) == 1, 1).otherwise(0).cast("long"))
     order = [s.isNull(), F.desc(score), F.col(key)]
-    range_key = F.when(s.isNull(), F.lit(_MAX_DOUBLE)).otherwise(-s)
+    # Even a score of minus infinity comes before missing ones.
+    range_key = F.when(s.isNull(), F.lit(float("inf"))).otherwise(F.least(-s, F.lit(_MAX_DOUBLE)))
     r = ranked(df, order, range_key=range_key, tie_key=prefix_number(key), partition_by=[group],
                sums={"cum_weight": F.col("weight"), "cum_positives": F.col("_pos")}, totals=True,
                rows_per_bucket=rows_per_bucket)

@@ -72,3 +72,13 @@ def test_caller_defined_statistics(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("a", "B_1_top", 8.0), ("a", "B_1_spread", 7.0), ("a", "B_1_step", 3.0),
         ("b", "B_1_top", None), ("b", "B_1_spread", None), ("b", "B_1_step", None)}
+
+
+def test_every_score_ranks_before_missing_ones(spark):
+    from creditpanel.operators.metrics import rank_population
+    scores = [0.5, float("-inf"), None, float("inf")] * 600
+    rows = [("m", f"c{i:04d}", i % 2, s) for i, s in enumerate(scores)]
+    table = spark.createDataFrame(rows, "model_id string, customer_ID string, target int, prediction double")
+    ranks = {r.rank: r.prediction for r in rank_population(table, rows_per_bucket=100).collect()}
+    assert [ranks[i] for i in (1, 600, 601, 1200, 1201, 1800, 1801, 2400)] == [
+        float("inf")] * 2 + [0.5] * 2 + [float("-inf")] * 2 + [None] * 2
