@@ -8,14 +8,17 @@ lines that agree with enough constants share the leaf's template.
 A template recurs when it stands between several different lines above and several
 below.  Adjacent lines that recur together, such as a footer of three lines, are judged
 as one block of any length, by the lines outside the block.  Blank lines are passed over.
-Copies of one document show a line between the same neighbours, told by
-their first characters, and so count once; finding them is left to the search for
-similar documents.  A recurring template or block stays in the document
+Copies of one document show a line between the same neighbours, and so count once;
+finding them is left to the search for similar documents.  Neighbours are told by a
+sketch of all their words, which small edits rarely change.  A recurring template or block stays in the document
 with the least id and is dropped elsewhere.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +26,8 @@ from creditpanel.llm.storage import broadcast_if_small, stored
 
 LEADING_WORDS = 3
 VARIABLE = "<*>"
-#: A neighbouring line is known by so many characters, so that small edits do not make it another.
-NEIGHBOUR_CHARACTERS = 24
+#: Shorter words stand in most lines, and so do not tell neighbouring lines apart.
+TELLING_LETTERS = 4
 #: A line of more words does not recur by chance, so that two different surroundings suffice.
 LONG_LINE_WORDS = 50
 #: A text of which a block makes up so much is a copy of the block, and no surroundings of it.
@@ -33,10 +36,19 @@ COPY_SHARE = 0.8
 
 def _masked(line: Column) -> Column:
     """The line with single spaces between words, and every word that holds a digit made variable."""
-    line = F.trim(F.when(line.rlike(r"\s\s|[\t\r\f]"), F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+    uneven = reduce(or_, (F.contains(line, F.lit(gap)) for gap in ("  ", "\t", "\r", "\f", "\v")))
+    line = F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", VARIABLE)).otherwise(line)
 
 
+def _sketch(line: Column) -> Column:
+    """A MinHash of two values over the words of the whole line; lines without longer words are known by all characters."""
+    hashes = F.transform(F.split(line, " "), lambda word: F.when(F.length(word) >= TELLING_LETTERS, F.xxhash64(word)))
+    ends = F.transform(F.array(hashes), lambda h: F.struct(F.array_min(h).alias("least"), F.array_max(h).alias("most")))
+    return F.get(F.transform(ends, lambda e: F.when(e["least"].isNull(), F.xxhash64(F.trim(line))).otherwise(
+        F.xxhash64(e["least"], e["most"]))), F.lit(0))
+
+
 def _line_table(texts: DataFrame) -> DataFrame:
     """``(id, text_key, place, line_no, leaf, shape, long, share, above, below)`` for every line that is not blank.
 
@@ -46,23 +58,21 @@ def _line_table(texts: DataFrame) -> DataFrame:
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("line_no")))
     written = texts.select("id", F.xxhash64("text").alias("text_key"), F.length(F.trim("text")).alias("_size"),
                            F.filter(numbered, lambda at: F.trim(at["line"]) != "").alias("_lines"))
+    sketched = written.withColumn("_sketches", F.transform("_lines", lambda at: _sketch(at["line"])))
 
-    def start(i: Column) -> Column:
-        return F.substring(F.ltrim(F.get("_lines", i)["line"]), 1, NEIGHBOUR_CHARACTERS)
+    def seen(i: Column) -> Column:
+        return F.coalesce(F.get("_sketches", i), "text_key")
 
     placed = F.transform("_lines", lambda at, i: F.struct(
-        at["line"].alias("line"), at["line_no"].alias("line_no"), start(i - 1).alias("above"), start(i + 1).alias("below")))
-    rows = written.select("id", "text_key", "_size", F.posexplode(placed).alias("place", "_at"))
-
-    def seen(neighbour: str) -> Column:
-        return F.when(F.col(neighbour).isNull(), F.col("text_key")).otherwise(F.xxhash64(neighbour))
+        at["line"].alias("line"), at["line_no"].alias("line_no"), seen(i - 1).alias("above"), seen(i + 1).alias("below")))
+    rows = sketched.select("id", "text_key", "_size", F.posexplode(placed).alias("place", "_at"))
 
     line = _masked(F.col("_at.line"))
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     return rows.select(
         "id", "text_key", "place", "_at.line_no", F.xxhash64(words, F.substring_index(line, " ", LEADING_WORDS)).alias("leaf"),
         F.xxhash64(line).alias("shape"), (words >= LONG_LINE_WORDS).alias("long"),
-        (F.length("_at.line") / F.col("_size")).cast("float").alias("share"), seen("_at.above").alias("above"), seen("_at.below").alias("below"))
+        (F.length("_at.line") / F.col("_size")).cast("float").alias("share"), "_at.above", "_at.below")
 
 
 def _surroundings() -> list[Column]:
