@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditpanel.functions.columns import nan_to_null
+from creditpanel.functions.columns import nan_to_null, parse_statement_date
 from creditpanel.operators import metrics as met
 from creditpanel.operators import profile
 from creditpanel.operators.labels import clean_labels, per_model
@@ -89,6 +89,8 @@ def land_statement_stream(spark: SparkSession, source: str, schema: T.StructType
     Within a micro-batch copies are folded exactly (grouping on all raw
     columns).  Across batches a row is dropped when an earlier batch landed a
     row with the same customer, date and 128-bit fingerprint of all raw values.
+    Of earlier batches only the range of dates that arrived now is read, so that
+    a new month's statements pass by the files of all months before.
     Rows arrive in row_id order, so the first landed copy has the lowest row_id.
     """
     clean_dir, quarantine_dir = f"{out}/clean", f"{out}/quarantine"
@@ -100,7 +102,8 @@ def land_statement_stream(spark: SparkSession, source: str, schema: T.StructType
         quarantine.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         earlier = read_batches(spark, clean_dir, below=batch_id)
         if earlier is not None:
-            seen = earlier.select(KEY, "statement_date", "_fp1", "_fp2")
+            dates = batch.select(parse_statement_date("S_2").alias("at")).agg(F.min("at"), F.max("at")).first()
+            seen = earlier.where(F.col("statement_date").between(*dates)).select(KEY, "statement_date", "_fp1", "_fp2")
             clean = clean.join(seen, [KEY, "statement_date", "_fp1", "_fp2"], "left_anti")
         clean.write.mode("overwrite").parquet(f"{clean_dir}/batch={batch_id}")
 
