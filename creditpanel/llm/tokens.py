@@ -16,7 +16,7 @@ import tokenizers
 from tokenizers import Tokenizer
 
 #: Beyond so many words the cache starts anew, and those used again are taken over from the one before.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 #: Characters that Python splits at but the tokenizers do not, or that fold to
 #: lower case by context; texts that hold one are encoded whole.
 _CONTEXTUAL = regex.compile("[\x1c-\x1fΣİ]")
@@ -71,7 +71,9 @@ class TokenEncoder:
                 or any(s in lower for s in self.special)):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self.words) > CACHED_WORDS:
-            self.words, self.earlier, self.parts = {}, self.words, {}
+            self.words, self.earlier = {}, self.words
+            if len(self.parts) > CACHED_WORDS:
+                self.parts = {}
         words, known = lower.split(), self.words
         try:
             return b"".join([known[w] for w in words])
