@@ -20,6 +20,7 @@ either text, its prefix, so only texts that meet on a prefix n-gram are compared
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 from collections.abc import Iterator
@@ -149,42 +150,62 @@ def _groups(meetings: DataFrame, percent: int) -> DataFrame:
                     F.greatest("side", "other").alias("right"), "side", "earlier"))
 
 
-class _Group:
-    """The texts of a group by size, and which pairs their counts allow to be similar."""
+class _Texts:
+    """Texts by group and size, and which pairs of a group could be similar."""
 
     def __init__(self, rows: pa.Table, percent: int):
-        self.order = np.argsort(rows.column("n").to_numpy(), kind="stable")
-        self.size, self.first, self.side, self.own = (
-            rows.column(c).to_numpy()[self.order] for c in ("n", "first", "side", "own_level"))
-        self.reach, self.percent, self.level = self.size - self.first, percent, rows.column("level")[0].as_py()
-        self.across = rows.column("left")[0].as_py() != rows.column("right")[0].as_py()
-        taken = rows.take(pa.array(self.order))
-        self.earlier = [set(e) for e in taken.column("earlier").to_pylist()]
-        self.ranges = np.frombuffer(b"".join(taken.column("ranges").to_pylist()), np.int32).reshape(-1, SUFFIX_RANGES)
-
-    def partners(self, b: int, label: np.ndarray) -> np.ndarray:
-        """Texts no larger than ``b``, with another label, that pass the length, positional and suffix filters."""
-        a = np.arange(np.searchsorted(self.size, -(-self.percent * self.size[b] // 100)), b)
+        self.size, self.first, self.side, self.own, self.level, left, right = (
+            rows.column(c).to_numpy() for c in ("n", "first", "side", "own_level", "level", "left", "right"))
+        self.reach, self.percent, self.across = self.size - self.first, percent, left != right
+        self.ranges = np.frombuffer(b"".join(rows.column("ranges").to_pylist()), np.int32).reshape(-1, SUFFIX_RANGES)
+        self._earlier = functools.cache(lambda i: set(rows.column("earlier")[i].as_py()))
+
+    def partners(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The places of those pairs of ``a`` and the no smaller ``b`` that their counts allow and that meet here first."""
         need = -(-self.percent * (self.size[a] + self.size[b]) // (100 + self.percent))
-        keep = ((label[a] != label[b]) & (np.minimum(self.reach[a], self.reach[b]) >= need)
-                & (np.maximum(self.own[a], self.own[b]) == self.level))
-        if self.across:
-            keep &= self.side[a] != self.side[b]
-        a, need = a[keep], need[keep]
-        a = a[np.minimum(self.ranges[a], self.ranges[b]).sum(axis=1) >= need]
-        return np.array([i for i in a if self.earlier[i].isdisjoint(self.earlier[b])], np.int64)
-
-
-def _with_partners(percent: int):
-    """Keep the rows of a group that some other row could be similar to."""
-    def select(rows: pa.Table) -> pa.Table:
-        group = _Group(rows, percent)
-        label, wanted = np.arange(len(rows)), np.zeros(len(rows), bool)
-        for b in range(1, len(rows)):
-            partners = group.partners(b, label)
-            wanted[partners] = True
-            wanted[b] |= len(partners) > 0
-        return rows.take(pa.array(group.order[wanted]))
+        at = np.flatnonzero((100 * self.size[a] >= self.percent * self.size[b])
+                            & (np.minimum(self.reach[a], self.reach[b]) >= need)
+                            & (np.maximum(self.own[a], self.own[b]) == self.level[b])
+                            & (~self.across[b] | (self.side[a] != self.side[b])))
+        at = at[np.minimum(self.ranges[a[at]], self.ranges[b[at]]).sum(axis=1) >= need[at]]
+        pairs = zip(at, a[at].tolist(), b[at].tolist())
+        return np.array([k for k, i, j in pairs if self._earlier(i).isdisjoint(self._earlier(j))], np.int64)
+
+
+def _with_partners(key: list[str], percent: int):
+    """Keep the rows that some other row of their group could be similar to.
+
+    Rows come by group and size.  Most groups are very small, so those of a batch are judged
+    together: every text with the next one of its group, then with the one after that, and so on.
+    """
+    def group_starts(rows: pa.Table) -> np.ndarray:
+        columns = np.stack([rows.column(c).to_numpy() for c in key])
+        return np.flatnonzero(np.append(True, (columns[:, 1:] != columns[:, :-1]).any(axis=0)))
+
+    def chosen(rows: pa.Table) -> list[pa.RecordBatch]:
+        texts, wanted, starts = _Texts(rows, percent), np.zeros(len(rows), bool), group_starts(rows)
+        lengths = np.diff(np.append(starts, len(rows)))
+        ends, a = np.repeat(starts + lengths, lengths), np.arange(len(rows))
+        for distance in range(1, lengths.max()):
+            a = a[a + distance < ends[a]]
+            # The texts after one that is too large are no smaller.
+            a = a[100 * texts.size[a] >= percent * texts.size[a + distance]]
+            undecided = a[~(wanted[a] & wanted[a + distance])]
+            found = undecided[texts.partners(undecided, undecided + distance)]
+            wanted[found] = wanted[found + distance] = True
+        return rows.filter(pa.array(wanted)).to_batches()
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch])
+            last = int(group_starts(rows)[-1])
+            if last:
+                yield from chosen(rows.slice(0, last))
+            # The last group may go on in the next batch.
+            held = rows.slice(last).to_batches()
+        if held:
+            yield from chosen(pa.Table.from_batches(held))
 
     return select
 
@@ -192,15 +213,18 @@ def _with_partners(percent: int):
 def _links_of_group(words: int, percent: int):
     """Compare the texts of a group and return a link for each two parts found connected."""
     def compare(rows: pa.Table) -> pa.Table:
-        group = _Group(rows, percent)
+        order = np.argsort(rows.column("n").to_numpy(), kind="stable")
         sets = [grams for _, grams in shingle_sets(rows.column("text"), words)]
-        sets, ids = [sets[i] for i in group.order], rows.column("id").to_numpy()[group.order]
+        sets, rows = [sets[i] for i in order], rows.drop_columns("text").take(pa.array(order))
+        texts, ids = _Texts(rows, percent), rows.column("id").to_numpy()
         size = np.array([len(s) for s in sets])
         names, flat = np.unique(np.concatenate(sets), return_inverse=True)
         ends = np.append(0, np.cumsum(size))
         label, links, has = np.arange(len(sets)), [], np.zeros(len(names), bool)
         for b in range(1, len(sets)):
-            a = group.partners(b, label)
+            a = np.arange(np.searchsorted(texts.size, -(-percent * texts.size[b] // 100)), b)
+            a = a[label[a] != label[b]]
+            a = a[texts.partners(a, np.full(len(a), b))]
             if not len(a):
                 continue
             has[flat[ends[b]:ends[b + 1]]] = True
@@ -235,7 +259,8 @@ def similar_text_components(documents: DataFrame, id_column: str = "doc_id", tex
     meetings = stored(_meetings(profiles), "ngram-meetings")
     key = ["place", "level", "left", "right"]
     counted = _groups(meetings, percent).join(profiles.select("id", "ranges"), "id")
-    groups = stored(counted.groupBy(*key).applyInArrow(_with_partners(percent), counted.schema), "ngram-groups")
+    counted = counted.repartition(*key).sortWithinPartitions(*key, "n")
+    groups = stored(counted.mapInArrow(_with_partners(key, percent), counted.schema), "ngram-groups")
     links = (texts.join(broadcast_if_small(groups), "id").groupBy(*key)
              .applyInArrow(_links_of_group(words, percent), "a long, b long"))
     components = connected_components(links)
