Feature refresh: keep statistics by customer and measure, and read the history less often

Symptom: incremental_feature_refresh read far more rows than arrived: each batch was read again for the list of its customers, and the history once more for the counts.
Evidence: 2,142,880 rows read for 50,246 statements; 1,278,180 of them were upserts written as one row per customer and feature, merged at the end.
Fix: a customer's upsert is one row per measure with all its statistics, counts among them, and is turned long after the merge. The customers of a batch come from its landed part, which holds only the needed columns. Upserts now lie in the folder "statistics", so a refresh begun with the earlier layout must start anew, with new output and checkpoint folders.
Effect: at 1 GB of input CPU 603 -> 534 s, shuffle 1.46 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.77 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 2420 -> 1813 s, shuffle 9.11 -> 5.27 GB, spill 0.80 -> 0.02 GB, read 63.78 -> 35.02 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 1645 -> 1645 MB; with hot keys, at 1 GB of input CPU 647 -> 631 s, shuffle 1.49 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.77 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 68 MB.

@@ -206,10 +206,11 @@ def incremental_feature_refresh(spark: SparkSession, source: str, schema: T.Stru
     Each micro-batch is appended to a raw history (rows arrive in row_id order,
     so a row's file position is the rows landed before it plus its rank in the
     batch).  Customers present in the batch are recomputed from their whole
-    history and written as that batch's upserts; the feature table is the
-    latest upsert per customer.
+    history and written as that batch's upserts, one row per customer and
+    measure with all its statistics; the feature table is the latest upsert
+    per customer, shown long.
     """
-    raw_dir, upd_dir = f"{out}/raw", f"{out}/updates"
+    raw_dir, upd_dir, statistics = f"{out}/raw", f"{out}/statistics", [*STATISTICS, "count"]
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, raw_dir, below=batch_id)
@@ -217,22 +218,19 @@ def incremental_feature_refresh(spark: SparkSession, source: str, schema: T.Stru
         ranked = profile.with_axis(batch.select(KEY, ROW_ID, *columns), "file", out="_pos")
         ranked.withColumn("_pos", F.col("_pos") + F.lit(float(offset))) \
             .write.mode("overwrite").parquet(f"{raw_dir}/batch={batch_id}")
-        history = read_batches(spark, raw_dir, below=batch_id + 1).drop("_batch")
-        touched = batch.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-        rows = history.join(touched, KEY, "left_semi")
+        history = read_batches(spark, raw_dir, below=batch_id + 1)
+        # The landed part holds only the needed columns; the batch itself would be read whole each time.
+        arrived = history.where((F.col("_batch") == batch_id) & F.col(KEY).isNotNull())
+        rows = history.drop("_batch").join(arrived.select(KEY).distinct(), KEY, "left_semi")
         heavy = profile.heavy_keys(rows, KEY, profile.DEFAULT_HEAVY_THRESHOLD)
         long = profile.stack_measures(rows, columns, [KEY, ROW_ID, "_pos"])
-        stats = profile.aggregate_long(long, axis="_pos", statistics=STATISTICS, heavy=heavy)
-        feats = profile.features_long(stats, STATISTICS)
-        counts = rows.groupBy(KEY).agg(*[F.count(nan_to_null(c)).cast("double").alias(f"{c}_count")
-                                         for c in counted])
-        count_cells = F.explode(F.array(*[F.struct(F.lit(f"{c}_count").alias("feature"),
-                                                   F.col(f"{c}_count").alias("value")) for c in counted]))
-        counts_long = counts.select(KEY, count_cells.alias("_f")).select(KEY, "_f.feature", "_f.value")
-        feats.unionByName(counts_long).write.mode("overwrite").parquet(f"{upd_dir}/batch={batch_id}")
+        stats = profile.aggregate_long(long, axis="_pos", statistics=statistics, heavy=heavy)
+        stats.write.mode("overwrite").parquet(f"{upd_dir}/batch={batch_id}")
 
     _run(stream_source(spark, source, schema, files_per_batch).writeStream.foreachBatch(refresh), checkpoint)
-    return latest_per_key(read_batches(spark, upd_dir), [KEY, "feature"]).select(KEY, "feature", "value")
+    latest = latest_per_key(read_batches(spark, upd_dir), [KEY, "measure"])
+    not_counted = [f"{c}_count" for c in columns if c not in counted]
+    return profile.features_long(latest, statistics).where(~F.col("feature").isin(not_counted))
 
 
 __all__ = [

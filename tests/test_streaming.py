@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from creditpanel.operators import profile
+from creditpanel.schema import STATISTICS
 from creditpanel.sources.landing import clean_statements
 from creditpanel.streaming import jobs
 
@@ -90,3 +92,21 @@ def test_running_counts_survive_a_restart(spark, tmp_path, arrivals):
     arrivals(1)
     arrivals(2)
     assert counts() == {"a": 4, "b": 0, "c": 2}
+
+
+def test_refreshed_features_equal_those_of_the_whole_table(spark, tmp_path):
+    columns, statistics = ["P_2", "B_1"], [*STATISTICS, "count"]
+    parts = [delivered(spark, number).withColumn("B_1", F.col("row_id") % 3 / 2) for number in range(3)]
+
+    def long(df):
+        return sorted(map(str, df.select("customer_ID", "feature", F.round("value", 9)).collect()))
+
+    for number, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{tmp_path}/arrivals/part={number}")
+        for _ in range(2):  # the second time nothing new has arrived
+            found = jobs.incremental_feature_refresh(spark, f"{tmp_path}/arrivals/*", part.schema, ["P_2"], f"{tmp_path}/out",
+                                                     f"{tmp_path}/checkpoint", columns=columns)
+    whole = profile.profile_statements(parts[0].union(parts[1]).union(parts[2]), columns, statistics)
+    assert long(found) == long(profile.features_long(whole, statistics).where("feature <> 'B_1_count'"))
+    # A refreshed customer has one row per measure, not one per feature: a, b; a, b, c; a, b, c.
+    assert jobs.read_batches(spark, f"{tmp_path}/out/statistics").count() == len(columns) * (2 + 3 + 3)
